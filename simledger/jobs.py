@@ -30,13 +30,14 @@ AsOf = dt.date | str
 class Run:
     """Intermediate frames of one run over one tables folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                 snapshot: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, as_of: AsOf = config.DEFAULT_AS_OF,
+                 snapshot: DataFrame | None = None, frames: dict[str, DataFrame] | None = None,
+                 first: dt.date = config.FIRST_MONTH):
         session.apply_conf(spark)
         self.spark = spark
-        self.t = Tables(spark, tables_dir)
+        self.t = Tables(spark, tables_dir, frames)
         self.as_of = calendar.as_date(as_of)
-        self.first = config.FIRST_MONTH
+        self.first = first
         self.last = calendar.last_closed_month(self.as_of)
         self._snapshot = snapshot
 
@@ -102,10 +103,16 @@ class Run:
     def eseye_pivot(self) -> DataFrame:
         return invoices.eseye_charge_pivot(self.eseye_by_item)
 
+    @cached_property
+    def vodafone_lines(self) -> DataFrame:
+        """Parsed Vodafone lines; a caller may supply them as the frame `vodafone_lines`."""
+        if "vodafone_lines" in self.t._cache:
+            return self.t._cache["vodafone_lines"]
+        return invoice_files.parse_vodafone(self.t.invoice_lines).rows
+
     @cached_property
     def vodafone_pivot(self) -> DataFrame:
-        by_usage = invoices.vodafone_by_usage(invoice_files.parse_vodafone(self.t.invoice_lines).rows)
-        return invoices.vodafone_charge_pivot(by_usage)
+        return invoices.vodafone_charge_pivot(invoices.vodafone_by_usage(self.vodafone_lines))
 
     def itemise(self, supplier: str) -> DataFrame:
         if supplier in ("WL", "Intelligent"):
@@ -499,3 +506,102 @@ def report_backfill(spark: SparkSession, tables_dir: str, as_of: AsOf = config.D
     stored = Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
     makers = {s: (lambda s=s: stored.itemise(s)) for s in config.SUPPLIERS}
     return backfill.report_backfill(spark, root, stored.landed_months, stored.spine, makers)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streamed_invoice_parse(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Invoice lines parsed as a stream of landed files; each line delivered once across restarts."""
+    from simledger.streaming import invoices as stream
+
+    root = _store(spark, store, "invoice-stream")
+    stream.start(spark, tables_dir, root, file_glob="invoice_lines*.parquet").awaitTermination()
+    return stream.InvoiceStream(spark, root).result()
+
+
+def approx_distinct_billed_sims(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Approximate number of distinct SIMs billed per supplier and month (within about 1%)."""
+    rows = streamed_invoice_parse(spark, tables_dir, store)
+    return rows.groupBy("supplier", "month").agg(
+        F.approx_count_distinct("sim_ref", 0.01).cast("double").alias("approx_sims")
+    )
+
+
+def streamed_latest_state(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each device's current state, kept from the state-change log read as a stream."""
+    from simledger.streaming import states as stream
+
+    root = _store(spark, store, "state-stream")
+    stream.start(spark, tables_dir, root, file_glob="device_states*.parquet").awaitTermination()
+    return stream.current(spark, root, Tables(spark, tables_dir).state_types)
+
+
+# ---------------------------------------------------------------- extracts and monitoring
+
+
+def fleet_extract(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fleet tables written as JSON records; returns the link extract as read back.
+
+    Every table is written as JSON Lines, and the link table also as a JSON array, with
+    timestamps as ISO text to the second.  Both forms of the link extract must read back alike.
+    """
+    from simledger import schemas
+    from simledger.sources.json_records import read_json_records, write_json_records
+
+    t = Tables(spark, tables_dir)
+    root = _store(spark, store, "fleet-extract")
+    extracts = {
+        "devices": t.devices.select("product_imei", "imsi", "iccid", "product_type_id"),
+        "device_states": t.device_states.select("state_id", "product_imei", "current_state_type", "created_at"),
+        "entity_links": t.entity_links,
+        "entities": t.entities,
+        "state_types": t.state_types,
+        "product_types": t.product_types,
+    }
+    for name, df in extracts.items():
+        write_json_records(df, f"{root}/lines/{name}", form="lines")
+    write_json_records(extracts["entity_links"], f"{root}/array/entity_links", form="array")
+    lines = read_json_records(spark, f"{root}/lines/entity_links", schemas.ENTITY_LINKS)
+    arrays = read_json_records(spark, f"{root}/array/entity_links", schemas.ENTITY_LINKS)
+    if lines.exceptAll(arrays).limit(1).count() or arrays.exceptAll(lines).limit(1).count():
+        raise RuntimeError("JSON array and JSON Lines extracts of entity_links read back differently")
+    return lines.select("link_id", "product_imei", "entity_id", "date_added", "date_removed")
+
+
+def sim_list_export(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The WL and Intelligent SIM lists exported as CSV with a header, read back as text."""
+    from simledger.sources.csv_files import read_csv_text, write_csv
+
+    path = f"{_store(spark, store, 'sim-lists')}/csv"
+    inventory = _run(spark, tables_dir).inventory
+    write_csv(inventory.select(*[F.col(c).cast("string") for c in sims.INVENTORY_COLUMNS]), path, ["list"])
+    back = read_csv_text(spark, path, [c for c in sims.INVENTORY_COLUMNS if c != "list"] + ["list"])
+    return back.select(*sims.INVENTORY_COLUMNS)
+
+
+def stage_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
+    """Row counts at the main stages: devices, snapshot and eligible states per month, SIM lists."""
+    from pyspark.sql import Window
+
+    r = _run(spark, tables_dir, as_of)
+    null_month = F.lit(None).cast("date").alias("month")
+    devices = r.t.devices.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("devices").alias("stage"), null_month, "rows")
+    snap = r.snapshot.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("snapshot").alias("stage"), "month", "rows"
+    )
+    per_month = (
+        r.t.device_states.filter(F.col("created_at").isNotNull())
+        .withColumn("month", F.greatest(calendar.month_of(F.col("created_at")), F.lit(r.first)))
+        .groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    )
+    eligible = (
+        r.spine.select("month").join(per_month, "month", "left")
+        .withColumn("rows", F.sum(F.coalesce("n", F.lit(0))).over(
+            Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
+        .select(F.lit("eligible_states").alias("stage"), "month", "rows")
+    )
+    lists = r.inventory.groupBy("list").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.concat(F.lit("sim_list_"), F.lower("list")).alias("stage"), null_month, "rows"
+    )
+    return devices.unionByName(snap).unionByName(eligible).unionByName(lists)

@@ -76,17 +76,40 @@ def _layout_lines(lines: DataFrame, layout: config.Layout) -> DataFrame:
     return tag_paths(lines).filter(F.col("supplier").isin(list(layout.suppliers)))
 
 
-def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str | None = None) -> Parsed:
+def header_rows(lines: DataFrame) -> DataFrame:
+    """(file_path, line) of each invoice file's header line, whatever its layout."""
+    tagged = tag_paths(lines).filter(F.col("supplier").isNotNull())
+    header_line = F.lit(None).cast("long")
+    for layout in config.LAYOUTS.values():
+        header_line = F.when(F.col("supplier").isin(list(layout.suppliers)), F.lit(layout.header_line)).otherwise(
+            header_line
+        )
+    return tagged.filter(F.col("line_no") == header_line).select("file_path", "line")
+
+
+def data_rows(lines: DataFrame) -> DataFrame:
+    """Lines after the header line of their invoice file."""
+    tagged = tag_paths(lines).filter(F.col("supplier").isNotNull())
+    header_line = F.lit(None).cast("long")
+    for layout in config.LAYOUTS.values():
+        header_line = F.when(F.col("supplier").isin(list(layout.suppliers)), F.lit(layout.header_line)).otherwise(
+            header_line
+        )
+    return tagged.filter(F.col("line_no") > header_line).select("file_path", "line_no", "line")
+
+
+def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str | None = None,
+                 headers: DataFrame | None = None) -> Parsed:
     """Parse the data lines of every file of one layout.
 
     The header is line `layout.header_line` of each file; lines after it are data.  With
     `drop_when_null`, data lines whose named text column is empty are dropped before any number
-    is read.
+    is read.  `headers` (file_path, line) supplies header lines held elsewhere, as when files
+    arrive in pieces; by default they come from `lines`.
     """
     tagged = _layout_lines(lines, layout)
-    headers = tagged.filter(F.col("line_no") == layout.header_line).select(
-        "file_path", csvfields.fields(F.col("line")).alias("_header")
-    )
+    header_src = tagged.filter(F.col("line_no") == layout.header_line) if headers is None else headers
+    headers = header_src.select("file_path", csvfields.fields(F.col("line")).alias("_header"))
     data = (
         tagged.filter(F.col("line_no") > layout.header_line)
         .withColumn("_fields", csvfields.fields(F.col("line")))
@@ -135,17 +158,17 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
     return Parsed(rows, quarantine)
 
 
-def parse_wl(lines: DataFrame) -> Parsed:
+def parse_wl(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
     """WL and Intelligent lines: ctn as exact text, charges as decimals, sms_usage whole."""
-    p = parse_layout(lines, config.LAYOUTS["wl"])
+    p = parse_layout(lines, config.LAYOUTS["wl"], headers=headers)
     cols = ["supplier", "month", "file_path", "line_no", "ctn", "rental", "gprs", "gprs_usage", "gprsroam",
             "sms", "sms_usage", "smsroam", "nettotal", "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_aeris(lines: DataFrame) -> Parsed:
+def parse_aeris(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
     """Aeris lines with text exactly as written (spreadsheet wrapping kept)."""
-    p = parse_layout(lines, config.LAYOUTS["aeris"])
+    p = parse_layout(lines, config.LAYOUTS["aeris"], headers=headers)
     cols = ["month", "file_path", "line_no", "imsi", "iccid", "rate_plan_name", "home_zone", "zone_name",
             "pool_name", "bill_status", "total_device_charges", "total_monthly_charges",
             "bill_total_traffic_charges", "bill_sms_mt_msgs", "bill_sms_mo_msgs", "bill_sms_mt_traffic_charges",
@@ -153,17 +176,17 @@ def parse_aeris(lines: DataFrame) -> Parsed:
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_eseye(lines: DataFrame) -> Parsed:
+def parse_eseye(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
     """Eseye lines: a title line sits above each header; a trailing delimiter is tolerated."""
-    p = parse_layout(lines, config.LAYOUTS["eseye"])
+    p = parse_layout(lines, config.LAYOUTS["eseye"], headers=headers)
     cols = ["month", "file_path", "line_no", "item_ref", "iccid", "package_id", "description", "quantity",
             "rate", "amount", "currency", "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_vodafone(lines: DataFrame) -> Parsed:
+def parse_vodafone(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
     """Vodafone lines; lines without a PRODUCT are dropped before NET CHARGE is read as a number."""
-    p = parse_layout(lines, config.LAYOUTS["vodafone"], drop_when_null="product")
+    p = parse_layout(lines, config.LAYOUTS["vodafone"], drop_when_null="product", headers=headers)
     cols = ["month", "file_path", "line_no", "imsi", "tariff_name", "net_charge", "product", "usage_type_desc",
             "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)

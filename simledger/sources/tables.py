@@ -13,16 +13,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one data folder, each read on first use."""
+    """The input tables of one data folder, each read on first use.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    `frames` supplies tables that are already DataFrames (for example derived by another job);
+    they take the place of the files of the same name.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.dir = tables_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._cache:
+            if self.dir is None:
+                raise KeyError(f"table {name} was not supplied")
             self._cache[name] = read_table(self.spark, self.dir, name)
         return self._cache[name]

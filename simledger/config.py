@@ -113,9 +113,6 @@ VODAFONE_CATEGORIES: dict[str, str] = {
     "SMS MO": "sms",
 }
 
-# Invoice files are laid out as invoices/<supplier>/csv/<yyyyMM>_invoice_<supplier>[-<nn>].csv.
-INVOICE_PATH_PATTERN = r"(?:^|/)invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$"
-
 MONEY = "decimal(18,6)"
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 # One field, preceded by its separator (the line gets a leading comma, so every field has one).
 _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# A whole well-formed line: each field quoted and complete, unquoted without a leading quote, or empty.
+_FIELD_OK = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+_LINE_OK = rf"^{_FIELD_OK}(?:,{_FIELD_OK})*+$"
 
 
 def raw_fields(line: Column) -> Column:
@@ -20,11 +22,9 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def well_formed(line: Column, raw: Column) -> Column:
-    """True when `raw` covers the whole line and every quoted field is closed properly."""
-    covered = F.aggregate(raw, F.lit(0), lambda acc, x: acc + F.length(x) + 1)
-    quotes_ok = F.forall(raw, lambda x: ~x.startswith('"') | x.rlike(_QUOTED))
-    return (covered == F.length(line) + 1) & quotes_ok & (F.size(raw) > 0)
+def well_formed(line: Column) -> Column:
+    """True when the line splits into fields that cover it exactly, every quoted field closed."""
+    return line.rlike(_LINE_OK)
 
 
 def unquote(x: Column) -> Column:
@@ -35,8 +35,7 @@ def unquote(x: Column) -> Column:
 
 def fields(line: Column) -> Column:
     """Array of field values (quotes removed), or null when the line is not well formed."""
-    raw = raw_fields(line)
-    return F.when(well_formed(line, raw), F.transform(raw, unquote))
+    return F.when(well_formed(line), F.transform(raw_fields(line), unquote))
 
 
 def empty_to_null(x: Column) -> Column:

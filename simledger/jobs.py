@@ -86,18 +86,28 @@ class Run:
     def landed_months(self) -> DataFrame:
         return self.landed.select("supplier", "month").distinct()
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        return invoice_files.spread(self.t.invoice_lines)
+
+    @cached_property
+    def file_info(self) -> DataFrame:
+        return invoice_files.file_info(self.lines)
+
+    def parsed(self, layout: str) -> DataFrame:
+        return invoice_files.PARSERS[layout](self.lines, self.file_info).rows
+
     @cached_property
     def wl_lines(self) -> DataFrame:
-        return invoice_files.parse_wl(self.t.invoice_lines).rows
+        return self.parsed("wl")
 
     @cached_property
     def aeris_by_imsi(self) -> DataFrame:
-        lines = invoice_files.parse_aeris(self.t.invoice_lines).rows
-        return invoices.aeris_by_imsi(invoices.aeris_billable_lines(lines))
+        return invoices.aeris_by_imsi(invoices.aeris_billable_lines(self.parsed("aeris")))
 
     @cached_property
     def eseye_by_item(self) -> DataFrame:
-        return invoices.eseye_by_item(invoice_files.parse_eseye(self.t.invoice_lines).rows)
+        return invoices.eseye_by_item(self.parsed("eseye"))
 
     @cached_property
     def eseye_pivot(self) -> DataFrame:
@@ -108,7 +118,7 @@ class Run:
         """Parsed Vodafone lines; a caller may supply them as the frame `vodafone_lines`."""
         if "vodafone_lines" in self.t._cache:
             return self.t._cache["vodafone_lines"]
-        return invoice_files.parse_vodafone(self.t.invoice_lines).rows
+        return self.parsed("vodafone")
 
     @cached_property
     def vodafone_pivot(self) -> DataFrame:
@@ -290,33 +300,32 @@ def parse_wl_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_aeris_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed Aeris invoice lines, text as written."""
-    return invoice_files.parse_aeris(Tables(spark, tables_dir).invoice_lines).rows.drop("file_rank")
+    return _run(spark, tables_dir).parsed("aeris").drop("file_rank")
 
 
 def parse_eseye_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed Eseye invoice lines."""
-    return invoice_files.parse_eseye(Tables(spark, tables_dir).invoice_lines).rows.drop("file_rank")
+    return _run(spark, tables_dir).parsed("eseye").drop("file_rank")
 
 
 def parse_vodafone_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed Vodafone invoice lines with a product."""
-    return invoice_files.parse_vodafone(Tables(spark, tables_dir).invoice_lines).rows.drop("file_rank")
+    return _run(spark, tables_dir).parsed("vodafone").drop("file_rank")
 
 
 def invoice_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice lines of every layout that did not parse, with file, line number and reason."""
-    lines = Tables(spark, tables_dir).invoice_lines
+    r = _run(spark, tables_dir)
     out = None
     for parse in invoice_files.PARSERS.values():
-        q = parse(lines).quarantine
+        q = parse(r.lines, r.file_info).quarantine
         out = q if out is None else out.unionByName(q)
     return out
 
 
 def aeris_billable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aeris lines without provisioning-only or trial-plan lines, unwrapped."""
-    lines = invoice_files.parse_aeris(Tables(spark, tables_dir).invoice_lines).rows
-    return invoices.aeris_billable_lines(lines).drop("file_rank")
+    return invoices.aeris_billable_lines(_run(spark, tables_dir).parsed("aeris")).drop("file_rank")
 
 
 def aeris_by_imsi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,8 +350,7 @@ def eseye_usage_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vodafone_by_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vodafone net charges per IMSI, usage type and month."""
-    lines = invoice_files.parse_vodafone(Tables(spark, tables_dir).invoice_lines).rows
-    return invoices.vodafone_by_usage(lines)
+    return invoices.vodafone_by_usage(_run(spark, tables_dir).vodafone_lines)
 
 
 def vodafone_charge_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

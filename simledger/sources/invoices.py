@@ -23,23 +23,36 @@ _FILE_RANK_BASE = 10_000_000_000
 def tag_paths(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     """Add supplier, month, continuation and invoice order columns parsed from the file path.
 
-    Paths that are not invoice files, or whose two supplier names disagree or are unknown, get a
-    null supplier.  `file_rank` is 0 for the main file and 1 + suffix for continuations, so that
+    A path is an invoice file when it ends in invoices/<supplier>/csv/<yyyyMM>_invoice_<supplier>.csv
+    or ..._invoice_<supplier>-<nn>.csv, with both supplier names equal and known.  Other paths get
+    a null supplier.  `file_rank` is 0 for the main file and 1 + nn for continuations, so that
     `invoice_pos` (file_rank, then line number) orders the lines of one supplier-month's invoice.
+    Only cheap string functions run per path, so the test is affordable on every line.
     """
-    p = F.col(path_col)
-    pat = config.INVOICE_PATH_PATTERN
-    folder = F.regexp_extract(p, pat, 1)
-    yyyymm = F.regexp_extract(p, pat, 2)
-    named = F.regexp_extract(p, pat, 3)
-    suffix = F.regexp_extract(p, pat, 4)
-    valid = p.rlike(pat) & (folder == named) & folder.isin(list(config.SUPPLIERS))
-    month = F.to_date(yyyymm, "yyyyMM")
+    parts = F.split(F.col(path_col), "/")
+    name = F.element_at(parts, -1)
+    folder = F.element_at(parts, -3)
+    yyyymm = name.substr(1, 6)
+    prefix = F.concat(yyyymm, F.lit("_invoice_"), folder)
+    tail = name.substr(F.length(prefix) + 1, F.length(name))
+    is_main = tail == ".csv"
+    is_cont = tail.rlike(r"^-[0-9]+\.csv$")
+    valid = (
+        (F.size(parts) >= 4)
+        & (F.element_at(parts, -4) == "invoices")
+        & (F.element_at(parts, -2) == "csv")
+        & folder.isin(list(config.SUPPLIERS))
+        & yyyymm.rlike(r"^[0-9]{6}$")
+        & name.startswith(prefix)
+        & (is_main | is_cont)
+    )
+    month = F.when(yyyymm.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), F.to_date(yyyymm, "yyyyMM"))
+    suffix = F.regexp_extract(tail, r"^-([0-9]+)\.csv$", 1)
     return (
         df.withColumn("supplier", F.when(valid & month.isNotNull(), folder))
         .withColumn("month", F.when(F.col("supplier").isNotNull(), month))
-        .withColumn("continuation", F.when(F.col("supplier").isNotNull(), suffix != ""))
-        .withColumn("file_rank", F.when(suffix == "", F.lit(0)).otherwise(suffix.cast("long") + 1))
+        .withColumn("continuation", F.when(F.col("supplier").isNotNull(), is_cont))
+        .withColumn("file_rank", F.when(is_main, F.lit(0).cast("long")).otherwise(suffix.try_cast("long") + 1))
     )
 
 
@@ -64,6 +77,18 @@ def landed_months(lines: DataFrame) -> DataFrame:
     return landed_files(lines).select("supplier", "month").distinct()
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a table read in fewer tasks than the session has cores over all of them.
+
+    Line parsing is CPU-bound; a small table stored as one row group scans in one task.  Large
+    tables already scan in many splits and pass through unchanged, so no shuffle is added there.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 @dataclass
 class Parsed:
     """Typed rows of one layout and the lines that did not parse."""
@@ -72,85 +97,113 @@ class Parsed:
     quarantine: DataFrame
 
 
-def _layout_lines(lines: DataFrame, layout: config.Layout) -> DataFrame:
-    return tag_paths(lines).filter(F.col("supplier").isin(list(layout.suppliers)))
+MAX_HEADER_LINE = max(layout.header_line for layout in config.LAYOUTS.values())
 
 
-def header_rows(lines: DataFrame) -> DataFrame:
-    """(file_path, line) of each invoice file's header line, whatever its layout."""
-    tagged = tag_paths(lines).filter(F.col("supplier").isNotNull())
-    header_line = F.lit(None).cast("long")
+def _header_line_of(supplier: Column) -> Column:
+    expr = F.lit(None).cast("long")
     for layout in config.LAYOUTS.values():
-        header_line = F.when(F.col("supplier").isin(list(layout.suppliers)), F.lit(layout.header_line)).otherwise(
-            header_line
-        )
-    return tagged.filter(F.col("line_no") == header_line).select("file_path", "line")
+        expr = F.when(supplier.isin(list(layout.suppliers)), F.lit(layout.header_line).cast("long")).otherwise(expr)
+    return expr
+
+
+def file_info(lines: DataFrame, header_candidates: DataFrame | None = None) -> DataFrame:
+    """One row per recognised invoice file: supplier, month, order rank, header line and header fields.
 
+    Paths are parsed once per file, not once per line.  `header_candidates` holds (file_path,
+    line_no, line) rows that may be headers (by default the first lines of `lines`); files whose
+    header has not been seen get a null header.
+    """
+    paths = (
+        tag_paths(lines.select("file_path").distinct())
+        .filter(F.col("supplier").isNotNull())
+        .withColumn("header_line", _header_line_of(F.col("supplier")))
+    )
+    cands = header_candidates if header_candidates is not None else lines
+    heads = (
+        cands.filter(F.col("line_no") <= MAX_HEADER_LINE)
+        .join(paths.select("file_path", "header_line"), "file_path", "inner")
+        .filter(F.col("line_no") == F.col("header_line"))
+        .select("file_path", csvfields.fields(F.col("line")).alias("header"))
+    )
+    return paths.join(heads, "file_path", "left")
 
-def data_rows(lines: DataFrame) -> DataFrame:
+
+def header_rows(lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) of the lines that are invoice file headers."""
+    info = file_info(lines)
+    return (
+        lines.filter(F.col("line_no") <= MAX_HEADER_LINE)
+        .join(info.select("file_path", "header_line"), "file_path", "inner")
+        .filter(F.col("line_no") == F.col("header_line"))
+        .select("file_path", "line_no", "line")
+    )
+
+
+def data_rows(lines: DataFrame, info: DataFrame | None = None) -> DataFrame:
     """Lines after the header line of their invoice file."""
-    tagged = tag_paths(lines).filter(F.col("supplier").isNotNull())
-    header_line = F.lit(None).cast("long")
-    for layout in config.LAYOUTS.values():
-        header_line = F.when(F.col("supplier").isin(list(layout.suppliers)), F.lit(layout.header_line)).otherwise(
-            header_line
-        )
-    return tagged.filter(F.col("line_no") > header_line).select("file_path", "line_no", "line")
+    info = file_info(lines) if info is None else info
+    return (
+        lines.join(info.select("file_path", "header_line"), "file_path", "inner")
+        .filter(F.col("line_no") > F.col("header_line"))
+        .select("file_path", "line_no", "line")
+    )
 
 
 def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str | None = None,
-                 headers: DataFrame | None = None) -> Parsed:
+                 info: DataFrame | None = None) -> Parsed:
     """Parse the data lines of every file of one layout.
 
-    The header is line `layout.header_line` of each file; lines after it are data.  With
-    `drop_when_null`, data lines whose named text column is empty are dropped before any number
-    is read.  `headers` (file_path, line) supplies header lines held elsewhere, as when files
-    arrive in pieces; by default they come from `lines`.
+    The header is line `layout.header_line` of each file and later lines are data.  Column
+    positions are looked up in each file's header once per file; each line is then split once.
+    With `drop_when_null`, data lines whose named text column is empty are dropped before any
+    number is read.  `info` is `file_info` of the lines, when the caller already has it.
     """
-    tagged = _layout_lines(lines, layout)
-    header_src = tagged.filter(F.col("line_no") == layout.header_line) if headers is None else headers
-    headers = header_src.select("file_path", csvfields.fields(F.col("line")).alias("_header"))
+    info = file_info(lines) if info is None else info
+    names = {**layout.text, **layout.money, **layout.whole}
+    hdr = F.col("header")
+    header_ok = hdr.isNotNull()
+    for h in names.values():
+        header_ok = header_ok & (F.array_position(hdr, h) > 0)
+    files = info.filter(F.col("supplier").isin(list(layout.suppliers))).select(
+        "file_path", "supplier", "month", "file_rank", "header_line",
+        F.size(hdr).alias("_width"), header_ok.alias("_header_ok"),
+        *[F.array_position(hdr, h).cast("int").alias(f"_p_{c}") for c, h in names.items()],
+    )
     data = (
-        tagged.filter(F.col("line_no") > layout.header_line)
+        lines.join(files, "file_path", "inner")
+        .filter(F.col("line_no") > F.col("header_line"))
         .withColumn("_fields", csvfields.fields(F.col("line")))
-        .join(headers, "file_path", "left")
     )
-    hdr, flds = F.col("_header"), F.col("_fields")
-    width = F.size(hdr)
+    flds, width = F.col("_fields"), F.col("_width")
     trailing_ok = (
         (F.size(flds) == width + 1) & (F.element_at(flds, -1) == "") if layout.trailing_delimiter else F.lit(False)
     )
-    names = {**layout.text, **layout.money, **layout.whole}
-    header_ok = F.lit(True)
-    for h in names.values():
-        header_ok = header_ok & (F.array_position(hdr, h) > 0)
-    shape_ok = hdr.isNotNull() & flds.isNotNull() & header_ok & ((F.size(flds) == width) | trailing_ok)
-
-    def field(header_name: str) -> Column:
-        pos = F.array_position(hdr, header_name).cast("int")
-        return csvfields.empty_to_null(F.try_element_at(flds, pos))
-
+    shape_ok = F.col("_header_ok") & flds.isNotNull() & ((F.size(flds) == width) | trailing_ok)
     bound = data.select(
-        "supplier", "month", "file_path", "line_no", "file_rank", "line", shape_ok.alias("_shape_ok"),
-        *[field(h).alias(c) for c, h in names.items()],
+        "supplier", "month", "file_path", "line_no", "file_rank", "line",
+        F.coalesce(shape_ok, F.lit(False)).alias("_shape_ok"),
+        *[csvfields.empty_to_null(F.try_element_at(flds, F.col(f"_p_{c}"))).alias(c) for c in names],
     )
     if drop_when_null is not None:
         bound = bound.filter(~F.col("_shape_ok") | F.col(drop_when_null).isNotNull())
-    typed_cols = []
+    typed = bound.select(
+        "supplier", "month", "file_path", "line_no", "file_rank", "line", "_shape_ok",
+        *[F.col(c) for c in layout.text],
+        *[F.col(c).alias(f"_s_{c}") for c in [*layout.money, *layout.whole]],
+        *[F.col(c).try_cast(config.MONEY).alias(c) for c in layout.money],
+        *[F.col(c).try_cast("bigint").alias(c) for c in layout.whole],
+    )
     bad_number = F.lit(False)
-    for c in layout.money:
-        typed_cols.append(F.col(c).try_cast(config.MONEY).alias(c))
-        bad_number = bad_number | (F.col(c).isNotNull() & F.col(c).try_cast(config.MONEY).isNull())
-    for c in layout.whole:
-        typed_cols.append(F.col(c).try_cast("bigint").alias(c))
-        bad_number = bad_number | (F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull())
-    checked = bound.withColumn(
+    for c in [*layout.money, *layout.whole]:
+        bad_number = bad_number | (F.col(f"_s_{c}").isNotNull() & F.col(c).isNull())
+    checked = typed.withColumn(
         "_reason",
         F.when(~F.col("_shape_ok"), F.lit("field_count")).when(bad_number, F.lit("number")),
     )
     rows = checked.filter(F.col("_reason").isNull()).select(
         "supplier", "month", "file_path", "line_no", "file_rank",
-        *[F.col(c) for c in layout.text], *typed_cols,
+        *[F.col(c) for c in layout.text], *[F.col(c) for c in [*layout.money, *layout.whole]],
     )
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         "supplier", "month", "file_path", "line_no", "line", F.col("_reason").alias("reason")
@@ -158,17 +211,17 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
     return Parsed(rows, quarantine)
 
 
-def parse_wl(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
+def parse_wl(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     """WL and Intelligent lines: ctn as exact text, charges as decimals, sms_usage whole."""
-    p = parse_layout(lines, config.LAYOUTS["wl"], headers=headers)
+    p = parse_layout(lines, config.LAYOUTS["wl"], info=info)
     cols = ["supplier", "month", "file_path", "line_no", "ctn", "rental", "gprs", "gprs_usage", "gprsroam",
             "sms", "sms_usage", "smsroam", "nettotal", "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_aeris(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
+def parse_aeris(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     """Aeris lines with text exactly as written (spreadsheet wrapping kept)."""
-    p = parse_layout(lines, config.LAYOUTS["aeris"], headers=headers)
+    p = parse_layout(lines, config.LAYOUTS["aeris"], info=info)
     cols = ["month", "file_path", "line_no", "imsi", "iccid", "rate_plan_name", "home_zone", "zone_name",
             "pool_name", "bill_status", "total_device_charges", "total_monthly_charges",
             "bill_total_traffic_charges", "bill_sms_mt_msgs", "bill_sms_mo_msgs", "bill_sms_mt_traffic_charges",
@@ -176,17 +229,17 @@ def parse_aeris(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_eseye(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
+def parse_eseye(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     """Eseye lines: a title line sits above each header; a trailing delimiter is tolerated."""
-    p = parse_layout(lines, config.LAYOUTS["eseye"], headers=headers)
+    p = parse_layout(lines, config.LAYOUTS["eseye"], info=info)
     cols = ["month", "file_path", "line_no", "item_ref", "iccid", "package_id", "description", "quantity",
             "rate", "amount", "currency", "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)
 
 
-def parse_vodafone(lines: DataFrame, headers: DataFrame | None = None) -> Parsed:
+def parse_vodafone(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     """Vodafone lines; lines without a PRODUCT are dropped before NET CHARGE is read as a number."""
-    p = parse_layout(lines, config.LAYOUTS["vodafone"], drop_when_null="product", headers=headers)
+    p = parse_layout(lines, config.LAYOUTS["vodafone"], drop_when_null="product", info=info)
     cols = ["month", "file_path", "line_no", "imsi", "tariff_name", "net_charge", "product", "usage_type_desc",
             "file_rank"]
     return Parsed(p.rows.select(*cols), p.quarantine)

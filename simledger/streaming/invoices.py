@@ -22,7 +22,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from simledger import config, schemas
 from simledger.sources import invoices as invoice_files
 
-HEADER_SCHEMA = StructType([StructField("file_path", StringType()), StructField("line", StringType())])
 COMMON = ["supplier", "month", "file_path", "line_no", "sim_ref", "amount"]
 
 # Billed SIM reference and amount of each layout.
@@ -30,11 +29,12 @@ SIM_REF = {"wl": ("ctn", "nettotal"), "aeris": ("imsi", "total_device_charges"),
            "vodafone": ("imsi", "net_charge")}
 
 
-def common_rows(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def common_rows(lines: DataFrame, info: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The common columns of every layout's parsed lines, and every layout's quarantine."""
+    info = invoice_files.file_info(lines) if info is None else info
     rows, quarantine = None, None
     for name, parse in invoice_files.PARSERS.items():
-        p = parse(lines, headers)
+        p = parse(lines, info)
         ref, amount = SIM_REF[name]
         supplier = F.col("supplier") if name == "wl" else F.lit(config.LAYOUTS[name].suppliers[0])
         r = p.rows.select(supplier.alias("supplier"), "month", "file_path", "line_no",
@@ -66,12 +66,16 @@ class InvoiceStream:
         if batch_id > 0:
             parked = self._read("parked", schemas.INVOICE_LINES).filter(F.col("batch") == batch_id - 1)
             lines = lines.unionByName(parked.select("file_path", "line_no", "line"))
-        new_headers = invoice_files.header_rows(batch)
-        self._write(new_headers, "headers", batch_id)
-        headers = self._read("headers", HEADER_SCHEMA).filter(F.col("batch") <= batch_id).select("file_path", "line")
-        rows, quarantine = common_rows(lines, headers)
-        data = invoice_files.data_rows(lines)
-        waiting = data.join(headers.select("file_path").distinct(), "file_path", "left_anti")
+        self._write(lines.filter(F.col("line_no") <= invoice_files.MAX_HEADER_LINE), "headers", batch_id)
+        seen = self._read("headers", schemas.INVOICE_LINES).filter(F.col("batch") <= batch_id).drop("batch")
+        info = invoice_files.file_info(lines, header_candidates=seen)
+        ready = info.filter(F.col("header").isNotNull())
+        rows, quarantine = common_rows(lines, ready)
+        waiting = (
+            lines.join(info.filter(F.col("header").isNull()).select("file_path", "header_line"), "file_path")
+            .filter(F.col("line_no") > F.col("header_line"))
+            .select("file_path", "line_no", "line")
+        )
         self._write(rows, "rows", batch_id)
         self._write(quarantine, "quarantine", batch_id)
         self._write(waiting, "parked", batch_id)

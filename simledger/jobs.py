@@ -80,7 +80,7 @@ class Run:
     # invoices
     @cached_property
     def landed(self) -> DataFrame:
-        return invoice_files.landed_files(self.t.invoice_lines)
+        return invoice_files.landed_files(self.lines, self.file_info)
 
     @cached_property
     def landed_months(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from simledger import config
 from simledger.functions import csvfields
+from simledger.session import shared_dir
 
 _FILE_RANK_BASE = 10_000_000_000
 
@@ -62,14 +63,10 @@ def invoice_pos(line_no: Column | str = "line_no") -> Column:
     return F.col("file_rank") * F.lit(_FILE_RANK_BASE) + ln
 
 
-def landed_files(lines: DataFrame) -> DataFrame:
+def landed_files(lines: DataFrame, info: DataFrame | None = None) -> DataFrame:
     """One row per invoice file present: file_path, supplier, month, continuation, lines."""
-    counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
-    return (
-        tag_paths(counts)
-        .filter(F.col("supplier").isNotNull())
-        .select("file_path", "supplier", "month", "continuation", "lines")
-    )
+    info = file_info(lines) if info is None else info
+    return info.filter(F.col("supplier").isNotNull()).select("file_path", "supplier", "month", "continuation", "lines")
 
 
 def landed_months(lines: DataFrame) -> DataFrame:
@@ -107,18 +104,21 @@ def _header_line_of(supplier: Column) -> Column:
     return expr
 
 
-def file_info(lines: DataFrame, header_candidates: DataFrame | None = None) -> DataFrame:
-    """One row per recognised invoice file: supplier, month, order rank, header line and header fields.
+def file_info(lines: DataFrame, header_candidates: DataFrame | None = None, materialize: bool = True) -> DataFrame:
+    """One row per invoice file: supplier, month, order rank, line count, header line and fields.
 
-    Paths are parsed once per file, not once per line.  `header_candidates` holds (file_path,
-    line_no, line) rows that may be headers (by default the first lines of `lines`); files whose
-    header has not been seen get a null header.
+    Paths are parsed once per distinct file, not once per line.  The per-file table is small (one
+    row per file) and is checkpointed to the session's shared folder: later plans read it instead
+    of re-deriving it, and the optimizer cannot copy the path parsing back onto every line.
+    `header_candidates` holds (file_path, line_no, line) rows that may be headers (by default the
+    first lines of `lines`); files whose header has not been seen get a null header.  Paths that
+    are not invoice files get a null supplier.
     """
-    paths = (
-        tag_paths(lines.select("file_path").distinct())
-        .filter(F.col("supplier").isNotNull())
-        .withColumn("header_line", _header_line_of(F.col("supplier")))
-    )
+    counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    paths = tag_paths(counts).withColumn("header_line", _header_line_of(F.col("supplier")))
+    if materialize:
+        shared_dir(lines.sparkSession)
+        paths = paths.checkpoint(eager=True)
     cands = header_candidates if header_candidates is not None else lines
     heads = (
         cands.filter(F.col("line_no") <= MAX_HEADER_LINE)
@@ -126,7 +126,8 @@ def file_info(lines: DataFrame, header_candidates: DataFrame | None = None) -> D
         .filter(F.col("line_no") == F.col("header_line"))
         .select("file_path", csvfields.fields(F.col("line")).alias("header"))
     )
-    return paths.join(heads, "file_path", "left")
+    info = paths.join(heads, "file_path", "left")
+    return info.checkpoint(eager=True) if materialize else info
 
 
 def header_rows(lines: DataFrame) -> DataFrame:

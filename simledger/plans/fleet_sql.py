@@ -168,3 +168,26 @@ UNION ALL
 SELECT l.link_id, l.product_imei, 'duplicate' FROM entity_links l JOIN d
   ON l.product_imei IS NOT DISTINCT FROM d.product_imei AND l.entity_id IS NOT DISTINCT FROM d.entity_id
  AND l.date_added IS NOT DISTINCT FROM d.date_added AND l.date_removed IS NOT DISTINCT FROM d.date_removed"""
+
+OWNER_TIE_CASES_SQL = f"""WITH {RANKED_CTE.strip()},
+first AS (SELECT month, product_imei, entity_id, sim, date_added FROM ranked WHERE rn = 1 AND tier = 0),
+ties AS (
+    SELECT f.month, f.product_imei, count(*) AS tied, count(DISTINCT t.entity_id) AS distinct_entities
+    FROM first f JOIN tiered t
+      ON t.month = f.month AND t.product_imei = f.product_imei AND t.tier = 0 AND t.date_added = f.date_added
+    GROUP BY f.month, f.product_imei
+)
+SELECT f.month, f.product_imei, ties.tied, ties.distinct_entities, f.entity_id, f.sim
+FROM first f JOIN ties ON ties.month = f.month AND ties.product_imei = f.product_imei
+WHERE ties.tied >= 2"""
+
+STREAMED_LATEST_STATE_SQL = """
+SELECT s.product_imei, s.state_id, s.current_state_type, s.created_at, st.name AS state
+FROM (SELECT *, row_number() OVER (PARTITION BY product_imei ORDER BY state_id DESC) AS rn FROM device_states) s
+LEFT JOIN state_types st ON st.state_type_id = s.current_state_type
+WHERE s.rn = 1"""
+
+FLEET_EXTRACT_SQL = """
+SELECT link_id, product_imei, entity_id,
+       strftime(date_added, '%Y-%m-%dT%H:%M:%S') AS date_added, strftime(date_removed, '%Y-%m-%dT%H:%M:%S') AS date_removed
+FROM entity_links"""

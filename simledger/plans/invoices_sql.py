@@ -241,3 +241,13 @@ SELECT v.month, v.imsi, coalesce(v.tariff, '<deleted>') AS tariff, v.rental, v.d
        s.product_imei, coalesce(s.entity, 'Product not in registry') AS entity, s.sim, s.iccid,
        coalesce(s.product, '<deleted>') AS product, coalesce(s.state, '<deleted>') AS state
 FROM vodafone_pivot v LEFT JOIN snapshot s ON s.month = v.month AND s.imsi = v.imsi"""
+
+STREAMED_INVOICE_PARSE_SQL = f"""
+SELECT supplier, month, file_path, line_no, ctn AS sim_ref, nettotal AS amount FROM ({PARSE_WL_INVOICES_SQL})
+UNION ALL SELECT 'Aeris', month, file_path, line_no, imsi, total_device_charges FROM ({PARSE_AERIS_INVOICES_SQL})
+UNION ALL SELECT 'Eseye', month, file_path, line_no, iccid, amount FROM ({PARSE_ESEYE_INVOICES_SQL})
+UNION ALL SELECT 'Vodafone', month, file_path, line_no, imsi, net_charge FROM ({PARSE_VODAFONE_INVOICES_SQL})"""
+
+SIM_LIST_EXPORT_SQL = f"""WITH {INVENTORY_CTE.strip()}
+SELECT list, iccid, CAST(id AS VARCHAR) AS id, imsi, msisdn, status, workflow_status, tariff, mno_account, ctn
+FROM inventory"""

@@ -3,6 +3,7 @@
 Each constant is a complete query over views named after the input tables, for as_of 2026-12-15.
 """
 
+from simledger.plans import fleet_sql as fl
 from simledger.plans import invoices_sql as inv
 
 _COMMON = "month, product_imei, entity, product, state, tariff, rental, data, sms, total"
@@ -173,3 +174,34 @@ SELECT month, iccid,
        sum(CASE WHEN item_ref IN ('SMS', 'APISMSMT') THEN quantity END) AS sms_quantity,
        sum(CASE WHEN item_ref IN ('SMS', 'APISMSMT') THEN rate END) AS sms_rate
 FROM eseye_by_item WHERE item_ref IN ('Service', 'Data', 'SMS', 'APISMSMT') GROUP BY month, iccid"""
+
+ATTRIBUTION_RECONCILIATION_SQL = f"""
+WITH it AS (
+    SELECT supplier, month, CAST(coalesce(sum(total), 0) AS DECIMAL(18,6)) AS itemised_total
+    FROM {ITEMISED_ALL} AS i GROUP BY supplier, month
+),
+billed AS (
+    SELECT supplier, month, nettotal AS total FROM ({inv.PARSE_WL_INVOICES_SQL})
+    UNION ALL SELECT 'Aeris', month, total FROM ({inv.AERIS_BY_IMSI_SQL})
+    UNION ALL SELECT 'Eseye', month, total FROM ({inv.ESEYE_CHARGE_PIVOT_SQL})
+    UNION ALL SELECT 'Vodafone', month, total FROM ({inv.VODAFONE_CHARGE_PIVOT_SQL})
+),
+b AS (SELECT supplier, month, sum(total) AS billed_total FROM billed GROUP BY supplier, month)
+SELECT supplier, month, {_CURRENCY} AS currency,
+       CAST(coalesce(b.billed_total, 0) AS DECIMAL(18,6)) AS billed_total, it.itemised_total,
+       CAST(it.itemised_total - coalesce(b.billed_total, 0) AS DECIMAL(18,6)) AS extra_total
+FROM it LEFT JOIN b USING (supplier, month)"""
+
+UNBILLED_OWNED_DEVICES_SQL = f"""
+WITH snap AS ({fl.DEVICE_MONTH_SNAPSHOT_SQL}), landed AS ({LANDED_INVOICE_FILES_SQL}), it AS {ITEMISED_ALL}
+SELECT s.month, s.product_imei, s.entity, s.sim, s.imsi, s.iccid FROM snap s
+WHERE s.state = 'Active' AND s.sim IS NOT NULL
+  AND EXISTS (SELECT 1 FROM landed l WHERE l.supplier = s.sim AND l.month = s.month)
+  AND NOT EXISTS (SELECT 1 FROM it i WHERE i.supplier = s.sim AND i.month = s.month AND i.product_imei = s.product_imei)"""
+
+STAGE_COUNTS_SQL = f"""WITH {fl.SNAPSHOT_CTE.strip()}, {inv.INVENTORY_CTE.strip()}
+SELECT 'devices' AS stage, CAST(NULL AS DATE) AS month, count(*) AS rows FROM devices
+UNION ALL SELECT 'snapshot', month, count(*) FROM snapshot GROUP BY month
+UNION ALL SELECT 'eligible_states', m.month, count(s.product_imei)
+          FROM months m LEFT JOIN device_states s ON s.created_at < m.month_end GROUP BY m.month
+UNION ALL SELECT 'sim_list_' || lower(list), NULL, count(*) FROM inventory GROUP BY list"""

@@ -180,3 +180,26 @@ def test_empty_json_array_reads_back_empty(spark, tmp_path):
     path = str(tmp_path / "empty")
     write_json_records(df, path, form="array")
     assert read_json_records(spark, path, schemas.ENTITY_LINKS).count() == 0
+
+
+@pytest.mark.parametrize("scale", [SMALL, "odd"])
+def test_every_data_line_is_parsed_or_quarantined_once(spark, scale):
+    run = jobs.Run(spark, data_dir(scale))
+    quarantine = jobs.invoice_quarantine(spark, data_dir(scale)).select("file_path", "line_no")
+    data_lines = (
+        run.lines.join(run.file_info.filter(F.col("supplier").isNotNull()).select("file_path", "header_line"),
+                       "file_path")
+        .filter(F.col("line_no") > F.col("header_line")).select("file_path", "line_no")
+    )
+    parsed = {layout: Counter((r["file_path"], r["line_no"]) for r in run.parsed(layout).select(
+        "file_path", "line_no").collect()) for layout in ("wl", "aeris", "eseye", "vodafone")}
+    all_parsed = sum(parsed.values(), Counter())
+    held = Counter((r["file_path"], r["line_no"]) for r in quarantine.collect())
+    lines = Counter((r["file_path"], r["line_no"]) for r in data_lines.collect())
+    assert all(n == 1 for n in (all_parsed + held).values())
+    assert not set(all_parsed) & set(held)
+    # Vodafone lines without a product are set aside, neither parsed nor quarantined.
+    vodafone_files = {r["file_path"] for r in run.file_info.filter(F.col("supplier") == "Vodafone").collect()}
+    missing = set(lines) - set(all_parsed) - set(held)
+    assert all(f in vodafone_files for f, _ in missing)
+    assert set(all_parsed) | set(held) <= set(lines)

@@ -548,6 +548,16 @@ def streamed_latest_state(spark: SparkSession, tables_dir: str, store: str | Non
 # ---------------------------------------------------------------- extracts and monitoring
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and order-free sum of row hashes: equal for equal multisets of rows.
+
+    One scan with partial aggregation, instead of shuffling both sides for an exact difference.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def fleet_extract(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Fleet tables written as JSON records; returns the link extract as read back.
 
@@ -572,7 +582,7 @@ def fleet_extract(spark: SparkSession, tables_dir: str, store: str | None = None
     write_json_records(extracts["entity_links"], f"{root}/array/entity_links", form="array")
     lines = read_json_records(spark, f"{root}/lines/entity_links", schemas.ENTITY_LINKS)
     arrays = read_json_records(spark, f"{root}/array/entity_links", schemas.ENTITY_LINKS)
-    if lines.exceptAll(arrays).limit(1).count() or arrays.exceptAll(lines).limit(1).count():
+    if _fingerprint(lines) != _fingerprint(arrays):
         raise RuntimeError("JSON array and JSON Lines extracts of entity_links read back differently")
     return lines.select("link_id", "product_imei", "entity_id", "date_added", "date_removed")
 

@@ -29,10 +29,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
-    """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds."""
-    out = df
+    """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds.
+
+    Without `sort_cols`, rows are rebalanced on the partition columns first: adaptive execution
+    packs small partitions together and splits a large or skewed one into several files, so each
+    stored partition gets a few files of useful size instead of one file per task.  With
+    `sort_cols` (small, aggregated outputs) each partition is one file sorted by those columns.
+    """
     if sort_cols:
-        out = out.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+        out = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+    else:
+        out = df.hint("rebalance", *partition_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

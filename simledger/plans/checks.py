@@ -15,16 +15,20 @@ def devices_with_several_sims(parts: DataFrame) -> DataFrame:
 
 
 def shared_sim_identifiers(devices: DataFrame) -> DataFrame:
-    """IMSI and ICCID values carried by two or more registered devices."""
+    """IMSI and ICCID values carried by two or more registered devices.
+
+    Values are counted first (combined map-side), and IMEI lists are built only for the values
+    that turn out shared, so the bulk of the register is shuffled as counts, not as lists.
+    """
     out = None
     for kind in ["imsi", "iccid"]:
-        g = (
-            devices.filter(F.col(kind).isNotNull())
-            .groupBy(F.col(kind).alias("value"))
-            .agg(F.count(F.lit(1)).alias("devices"), F.array_sort(F.collect_list("product_imei")).alias("imeis"))
-            .filter(F.col("devices") >= 2)
-            .select(F.lit(kind).alias("kind"), "value", "devices", "imeis")
+        held = devices.filter(F.col(kind).isNotNull()).select(F.col(kind).alias("value"), "product_imei")
+        shared = held.groupBy("value").agg(F.count(F.lit(1)).alias("devices")).filter(F.col("devices") >= 2)
+        lists = (
+            held.join(shared.select("value"), "value", "left_semi")
+            .groupBy("value").agg(F.array_sort(F.collect_list("product_imei")).alias("imeis"))
         )
+        g = shared.join(lists, "value").select(F.lit(kind).alias("kind"), "value", "devices", "imeis")
         out = g if out is None else out.unionByName(g)
     return out
 

@@ -323,6 +323,39 @@ def invoice_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def invoice_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier and month: data lines landed, parsed, quarantined and set aside.
+
+    Every data line of a landed invoice (a line after its file's header) is either parsed into a
+    typed row, quarantined, or set aside on purpose (Vodafone lines without a product), so
+    `lines = parsed + quarantined + set_aside` and a missing charge line shows up here.  Each
+    count is one partially aggregated group-by; nothing is joined line to line.
+    """
+    r = _run(spark, tables_dir)
+    files = r.file_info.filter(F.col("supplier").isNotNull()).select("file_path", "supplier", "month", "header_line")
+    landed = (
+        r.lines.select("file_path", "line_no").join(files, "file_path")
+        .filter(F.col("line_no") > F.col("header_line"))
+        .groupBy("supplier", "month").agg(F.count(F.lit(1)).alias("lines"))
+    )
+    parsed = None
+    for layout in invoice_files.PARSERS:
+        rows = r.parsed(layout)
+        supplier = F.col("supplier") if "supplier" in rows.columns else F.lit(config.LAYOUTS[layout].suppliers[0])
+        p = rows.select(supplier.alias("supplier"), "month")
+        parsed = p if parsed is None else parsed.unionByName(p)
+    parsed_n = parsed.groupBy("supplier", "month").agg(F.count(F.lit(1)).alias("parsed"))
+    held_n = invoice_quarantine(spark, tables_dir).groupBy("supplier", "month").agg(
+        F.count(F.lit(1)).alias("quarantined"))
+    out = landed.join(parsed_n, ["supplier", "month"], "left").join(held_n, ["supplier", "month"], "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "supplier", "month", "lines",
+        F.coalesce("parsed", zero).alias("parsed"), F.coalesce("quarantined", zero).alias("quarantined"),
+        (F.col("lines") - F.coalesce("parsed", zero) - F.coalesce("quarantined", zero)).alias("set_aside"),
+    )
+
+
 def aeris_billable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aeris lines without provisioning-only or trial-plan lines, unwrapped."""
     return invoices.aeris_billable_lines(_run(spark, tables_dir).parsed("aeris")).drop("file_rank")

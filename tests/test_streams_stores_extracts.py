@@ -203,3 +203,22 @@ def test_every_data_line_is_parsed_or_quarantined_once(spark, scale):
     missing = set(lines) - set(all_parsed) - set(held)
     assert all(f in vodafone_files for f, _ in missing)
     assert set(all_parsed) | set(held) <= set(lines)
+
+
+@pytest.mark.parametrize("scale", [SMALL, "odd"])
+def test_invoice_line_accounting_adds_up(spark, scale):
+    d = data_dir(scale)
+    got = {(r["supplier"], r["month"]): r for r in jobs.invoice_line_accounting(spark, d).collect()}
+    assert got
+    for key, r in got.items():
+        assert r["lines"] == r["parsed"] + r["quarantined"] + r["set_aside"], key
+        assert r["set_aside"] >= 0, key
+        if key[0] != "Vodafone":
+            assert r["set_aside"] == 0, key
+    # Parsed counts against the parse SQL run in DuckDB.
+    con = duck(d)
+    sql = f"SELECT supplier, month, count(*) FROM ({invoices_sql.STREAMED_INVOICE_PARSE_SQL}) GROUP BY ALL"
+    expected = {(s, m): n for s, m, n in con.execute(sql).fetchall()}
+    assert {k: r["parsed"] for k, r in got.items() if r["parsed"]} == expected
+    held = jobs.invoice_quarantine(spark, d).count()
+    assert sum(r["quarantined"] for r in got.values()) == held

@@ -72,6 +72,17 @@ class Run:
     def snapshot(self) -> DataFrame:
         return self._snapshot if self._snapshot is not None else self.build_snapshot()
 
+    @cached_property
+    def materialized_snapshot(self) -> DataFrame:
+        """The snapshot built once and checkpointed to the shared folder, for plans that use it
+        several times.  Each supplier's itemisation filters the snapshot to its own SIM supplier;
+        the optimizer pushes those filters into the snapshot plan, so unmaterialized copies differ
+        and would each rebuild ownership and state."""
+        if self._snapshot is not None:
+            return self._snapshot
+        session.shared_dir(self.spark)
+        return self.build_snapshot().checkpoint(eager=True)
+
     # SIM inventory
     @cached_property
     def inventory(self) -> DataFrame:
@@ -124,21 +135,23 @@ class Run:
     def vodafone_pivot(self) -> DataFrame:
         return invoices.vodafone_charge_pivot(invoices.vodafone_by_usage(self.vodafone_lines))
 
-    def itemise(self, supplier: str) -> DataFrame:
+    def itemise(self, supplier: str, snapshot: DataFrame | None = None) -> DataFrame:
+        snap = self.snapshot if snapshot is None else snapshot
         if supplier in ("WL", "Intelligent"):
-            return invoices.itemise_wl_layout(self.wl_lines, self.inventory, self.snapshot, supplier)
+            return invoices.itemise_wl_layout(self.wl_lines, self.inventory, snap, supplier)
         if supplier == "Aeris":
-            return invoices.itemise_aeris(self.aeris_by_imsi, self.snapshot)
+            return invoices.itemise_aeris(self.aeris_by_imsi, snap)
         if supplier == "Eseye":
-            return invoices.itemise_eseye(self.eseye_pivot, self.snapshot)
+            return invoices.itemise_eseye(self.eseye_pivot, snap)
         if supplier == "Vodafone":
-            return invoices.itemise_vodafone(self.vodafone_pivot, self.snapshot)
+            return invoices.itemise_vodafone(self.vodafone_pivot, snap)
         raise ValueError(f"unknown supplier {supplier!r}")
 
     @cached_property
     def itemised(self) -> DataFrame:
         """Common columns of all five itemised reports, with a supplier column."""
-        return reports.stacked({s: self.itemise(s) for s in config.SUPPLIERS})
+        snap = self.materialized_snapshot
+        return reports.stacked({s: self.itemise(s, snap) for s in config.SUPPLIERS})
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -503,7 +516,7 @@ def approx_cost_quantiles(spark: SparkSession, tables_dir: str, as_of: AsOf = co
 def unbilled_owned_devices(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """Active owned devices whose supplier invoiced the month without charging them."""
     r = _run(spark, tables_dir, as_of)
-    return reports.unbilled_owned_devices(r.snapshot, r.landed_months, r.itemised)
+    return reports.unbilled_owned_devices(r.materialized_snapshot, r.landed_months, r.itemised)
 
 
 # ---------------------------------------------------------------- invoice lists and backfill

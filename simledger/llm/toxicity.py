@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from simledger.llm.common import read_table, utf8
 
-NGRAM = 5
+NGRAM = 6
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 # Labelled rows that a model is fitted on, about, where there are more; a hash of the id chooses them.
@@ -26,6 +26,8 @@ FIT_ROWS = 20_000
 # Features are n-grams this many times likelier in one class; the rest carry next to nothing.
 MIN_RATIO = 3.0
 SMOOTHING = 1.0
+# An n-gram must occur in this many labelled texts, or in a thirtieth of the toxic ones if these are few, but in 3.
+MIN_TEXTS = 10
 TOXIC_FROM = 0.3
 
 LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
@@ -91,7 +93,7 @@ def fit(labelled: DataFrame) -> Model:
     counts, sizes = class_counts(labelled)
     rate = (sizes[1] + 0.5) / (sizes.sum() + 1)
     ratios = np.log((counts[1] + SMOOTHING) / (sizes[1] + 2 * SMOOTHING)) - np.log((counts[0] + SMOOTHING) / (sizes[0] + 2 * SMOOTHING))
-    ratios[(np.abs(ratios) < np.log(MIN_RATIO)) | (counts.sum(axis=0) < 3)] = 0
+    ratios[(np.abs(ratios) < np.log(MIN_RATIO)) | (counts.sum(axis=0) < max(3, min(MIN_TEXTS, sizes[1] / 30)))] = 0
     prior = float(np.log(rate / (1 - rate)))
     if not sizes.all() or not ratios.any():
         return Model(np.zeros(BUCKETS, dtype=np.float32), prior)
@@ -110,7 +112,7 @@ def fit(labelled: DataFrame) -> Model:
 
 
 def regress(columns: np.ndarray, rows: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, prior: float,
-            steps: int = 300, penalty: float = 1e-3) -> Model:
+            steps: int = 300, penalty: float = 3e-4) -> Model:
     """Logistic regression on presence times ratio, by Nesterov's accelerated gradient.
 
     `columns` and `rows` list the buckets present in each row.

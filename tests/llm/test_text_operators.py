@@ -175,6 +175,14 @@ def test_personal_data_by_format(spark):
         assert got[i]["listed"] == ",".join(f"{pii.KINDS[k]}:{s}:{e}" for s, k, e in expected)
 
 
+def test_personal_data_table(spark, tmp_path):
+    documents(spark, PRIVATE).write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(pii.document_personal_data(spark, str(tmp_path)))
+    for i, text in enumerate(PRIVATE):
+        kinds = [k for _, k, _ in plain_personal_data(text)]
+        assert [got[i][f"n_{name}"] for name in pii.KINDS] == [kinds.count(k) for k in range(4)]
+
+
 def test_contexts_of_known_numbers_reveal_others(spark):
     # Made-up numbers; the last ones lack a format but stand behind the same words.
     known = [f"Please reach me on +1 (202) 555-01{i:02d} soon" for i in range(20)]

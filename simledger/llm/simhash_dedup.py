@@ -150,7 +150,8 @@ def connected(edges: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then the label of that label,
     which doubles the distance labels travel.  Rounds end when no label changed.
     """
-    both = stored(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    once = stored(edges)
+    both = stored(once.select("a", "b").union(once.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("root")))
     while True:

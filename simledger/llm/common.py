@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from simledger import session
 
 # ASCII white space separates words; every other character, of any script, belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
+TEXTS_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +30,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """A pandas UDF over whole texts, which get to Python workers in batches of bounded size."""
+    bound_batches(SparkSession.active())
+    return F.pandas_udf(function, returns)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send at most TEXTS_PER_BATCH rows to a Python worker at once.
+
+    Spark's default of 10,000 suits short rows; as many long texts would fill a worker's memory.
+    """
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > TEXTS_PER_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
 def utf8(text: str | None) -> bytes:
     """The UTF-8 bytes of a text; a null is an empty text."""
     return (text or "").encode("utf-8", "surrogatepass")

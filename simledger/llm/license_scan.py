@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, utf8
+from simledger.llm.common import read_table, text_udf, utf8
 
 # Notice phrases whose places are counted, with the label each gives.
 COUNTED_NOTICES = {
@@ -160,7 +160,7 @@ def license_findings(text: Column) -> Column:
     that forbid commercial use or are unknown; expressions: tagged expressions as written.
     A null or empty text has no words and no findings.
     """
-    return F.pandas_udf(scan_texts, SCHEMA)(text)
+    return text_udf(scan_texts, SCHEMA)(text)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

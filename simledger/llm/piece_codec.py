@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table
+from simledger.llm.common import read_table, text_udf
 
 SPACE = "▁"
 # Words whose ids a worker remembers, and pairs of pieces; it forgets all of them beyond this number.
@@ -273,7 +273,6 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
     with open(model_file, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())  # a vocabulary file, whose size no corpus changes
 
-    @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         of = codec(shared.value)
         for texts in batches:
@@ -286,7 +285,7 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
                     group, size = [], 0
             yield pd.Series(arrays, dtype="object")
 
-    return encode(text)
+    return text_udf(encode, "array<int>")(text)
 
 
 def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
@@ -294,13 +293,12 @@ def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
     with open(model_file, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         of = codec(shared.value)
         for arrays in batches:
             yield pd.Series([None if ids is None else of.decode(ids.tolist()) for ids in arrays], dtype="object")
 
-    return decode(ids)
+    return text_udf(decode, "string")(ids)
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:

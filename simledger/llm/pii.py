@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, stored, text_key
+from simledger.llm.common import read_table, stored, text_key, text_udf
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -151,7 +151,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     array of (start, kind, end) in code points, sorted; kind is a position in KINDS.  A discovered
     span has the kind of the seeds of its pattern.  Null and empty texts have no spans.
     """
-    found = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.pandas_udf(find_in_texts, FOUND)(F.col("text")).alias("found"))
+    found = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), text_udf(find_in_texts, FOUND)(F.col("text")).alias("found"))
     found = stored(found.select("doc_id", "text_key", "found.*"))
     mentions = found.select("doc_id", "text_key", F.inline("mentions"))
     trusted = trusted_patterns(mentions.select("context", "instance", "kind")).filter(F.col("confidence") >= MIN_CONFIDENCE)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, utf8
+from simledger.llm.common import read_table, text_udf, utf8
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\f"
@@ -98,7 +98,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     empty text measures zero everywhere and fails `too_few_words` only.
     """
     # Without this mark the optimiser would push a policy's filter below the measuring and measure twice.
-    measures_of = F.pandas_udf(measure_texts, MEASURES).asNondeterministic()
+    measures_of = text_udf(measure_texts, MEASURES).asNondeterministic()
     measured = docs.select(F.struct("*").alias("doc"), measures_of(F.col(text)).alias("measures"))
     bits = [F.when(r.fails(F.col("measures")), F.lit(BITS[r.name])).otherwise(0) for r in RULES]
     failures = bits[0]

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, stored, text_key, utf8
+from simledger.llm.common import read_table, stored, text_key, text_udf, utf8
 
 MAX_BITS = 3
 SEED = 42
@@ -51,12 +51,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprint_of(text: Column, shingle_words: int) -> Column:
     """The fingerprint of each text as a long that holds the 64 bits."""
 
-    @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return fingerprints(text)
+    return text_udf(fingerprints, "long")(text)
 
 
 def variants(prints: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simledger import session
-from simledger.llm.common import read_table, stored
+from simledger.llm.common import bound_batches, read_table, stored
 from simledger.sources.store import read_or_empty
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
 # Pieces of text whose counts a worker remembers; it forgets all of them beyond this number.
-MEMO_SIZE = 1_000_000
+MEMO_SIZE = 500_000
 
 
 def count_whole(encode: Callable[[list[str]], list[int]], texts: list[str]) -> list[int]:
@@ -102,6 +102,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, text: str
     concurrent runs does no harm.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     kind = os.path.splitext(tokenizer_file)[1]
     with open(tokenizer_file, "rb") as file:
         content = file.read()

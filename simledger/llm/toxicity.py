@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, utf8
+from simledger.llm.common import bound_batches, read_table, text_udf, utf8
 
 NGRAM = 6
 BUCKET_BITS = 18
@@ -90,6 +90,7 @@ def fit(labelled: DataFrame) -> Model:
 
     Without rows of both classes, the model scores every text with the share of toxic rows.
     """
+    bound_batches(labelled.sparkSession)
     counts, sizes = class_counts(labelled)
     rate = (sizes[1] + 0.5) / (sizes.sum() + 1)
     ratios = np.log((counts[1] + SMOOTHING) / (sizes[1] + 2 * SMOOTHING)) - np.log((counts[0] + SMOOTHING) / (sizes[0] + 2 * SMOOTHING))
@@ -151,13 +152,12 @@ def toxicity_of(spark: SparkSession, text: Column, model: Model) -> Column:
     """Each whole text's score from 0 to 1; null texts score as empty ones."""
     shared = spark.sparkContext.broadcast(model)  # BUCKETS floats
 
-    @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         stamp = np.zeros(BUCKETS, dtype=np.int64)
         for texts in batches:
             yield pd.Series([shared.value.score(features_of(t, stamp)) for t in texts], dtype="float64")
 
-    return scores(text)
+    return text_udf(scores, "double")(text)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

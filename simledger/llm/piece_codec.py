@@ -269,23 +269,25 @@ def codec(content: bytes) -> PieceCodec:
 
 
 def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
-    """The ids of each whole text as an array; empty for null and empty texts."""
+    """A struct of each whole text's ids and whether they decode to it; no ids for null and empty texts."""
     with open(model_file, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())  # a vocabulary file, whose size no corpus changes
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of = codec(shared.value)
         for texts in batches:
-            arrays, group, size = [], [], 0
+            arrays, same, group, size = [], [], [], 0
             for n, text in enumerate(texts, 1):
-                group.append(text)
+                group.append(text or "")
                 size += len(text or "")
                 if size >= GROUP or n == len(texts):
-                    arrays += [np.array(ids, dtype=np.int32) for ids in of.encode_all(group)]
+                    for ids, source in zip(of.encode_all(group), group, strict=True):
+                        arrays.append(np.array(ids, dtype=np.int32))
+                        same.append(of.decode(ids) == source)
                     group, size = [], 0
-            yield pd.Series(arrays, dtype="object")
+            yield pd.DataFrame({"ids": pd.Series(arrays, dtype="object"), "round_trip": pd.Series(same, dtype=bool)})
 
-    return text_udf(encode, "array<int>")(text)
+    return text_udf(encode, "ids array<int>, round_trip boolean")(text)
 
 
 def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
@@ -309,10 +311,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     does not come back unchanged.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", text.alias("text"), encoded(spark, F.col("text"), model_file).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                      (decoded(spark, F.col("ids"), model_file) == F.col("text")).alias("round_trip"))
+    coded = docs.select("doc_id", encoded(docs.sparkSession, F.col("text"), model_file).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), "coded.*")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

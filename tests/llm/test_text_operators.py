@@ -127,6 +127,9 @@ def test_pieces_equal_the_library_and_decode(spark):
     for i, text in enumerate(texts):
         assert got[i]["ids"] == model.encode(text or ""), text[:40]
         assert got[i]["round_trip"] == ("▁" not in (text or ""))
+    ids = spark.createDataFrame([(i, model.encode(t or "")) for i, t in enumerate(texts)], "doc_id long, ids array<int>")
+    back = by_id(ids.select("doc_id", piece_codec.decoded(spark, F.col("ids"), tokenizer("piece_bpe_32k.model")).alias("text")))
+    assert all(back[i]["text"] == (t or "").replace("▁", " ") for i, t in enumerate(texts))
 
 
 def test_pieces_leave_the_window_before_the_text_ends():

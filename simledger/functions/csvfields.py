@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field, preceded by its separator (the line gets a leading comma, so every field has one).
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a field of any length is read in a loop and not by recursion.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A whole well-formed line: each field quoted and complete, unquoted without a leading quote, or empty.
 _FIELD_OK = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _LINE_OK = rf"^{_FIELD_OK}(?:,{_FIELD_OK})*+$"

@@ -99,7 +99,7 @@ class Run:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return invoice_files.spread(self.t.invoice_lines)
+        return self.t.invoice_lines
 
     @cached_property
     def file_info(self) -> DataFrame:
@@ -414,7 +414,7 @@ def reports_duplicate_lines(lines: DataFrame) -> DataFrame:
     header_line = F.when(F.col("supplier") == "Eseye", F.lit(config.LAYOUTS["eseye"].header_line)).otherwise(F.lit(1))
     data = tagged.filter(F.col("line_no") > header_line)
     wl_like = F.col("supplier").isin(list(config.LAYOUTS["wl"].suppliers))
-    text = F.when(wl_like, F.regexp_replace(F.col("line"), r'^("(?:[^"]|"")*"|[^,]*),', "")).otherwise(F.col("line"))
+    text = F.when(wl_like, F.regexp_replace(F.col("line"), r'^("(?:[^"]++|"")*+"|[^,]*+),', "")).otherwise(F.col("line"))
     g = data.withColumn("line", text).groupBy("supplier", "month", "line").agg(F.count(F.lit(1)).alias("copies"))
     return g.filter(F.col("copies") >= 2)
 
@@ -570,7 +570,7 @@ def streamed_invoice_parse(spark: SparkSession, tables_dir: str, store: str | No
     from simledger.streaming import invoices as stream
 
     root = _store(spark, store, "invoice-stream")
-    stream.start(spark, tables_dir, root, file_glob="invoice_lines*.parquet").awaitTermination()
+    stream.start(spark, f"{tables_dir.rstrip('/')}/invoice_lines.parquet", root).awaitTermination()
     return stream.InvoiceStream(spark, root).result()
 
 
@@ -587,7 +587,7 @@ def streamed_latest_state(spark: SparkSession, tables_dir: str, store: str | Non
     from simledger.streaming import states as stream
 
     root = _store(spark, store, "state-stream")
-    stream.start(spark, tables_dir, root, file_glob="device_states*.parquet").awaitTermination()
+    stream.start(spark, f"{tables_dir.rstrip('/')}/device_states.parquet", root).awaitTermination()
     return stream.current(spark, root, Tables(spark, tables_dir).state_types)
 
 

@@ -10,10 +10,10 @@ from simledger.plans.fleet_sql import SNAPSHOT_CTE
 LINES_CTE = r"""
 tagged AS (
     SELECT file_path, line_no, line,
-           regexp_extract(file_path, '(?:^|/)invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 1) AS folder,
-           regexp_extract(file_path, '(?:^|/)invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 2) AS yyyymm,
-           regexp_extract(file_path, '(?:^|/)invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 3) AS named,
-           regexp_extract(file_path, '(?:^|/)invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 4) AS suffix
+           regexp_extract(file_path, '^invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 1) AS folder,
+           regexp_extract(file_path, '^invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 2) AS yyyymm,
+           regexp_extract(file_path, '^invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 3) AS named,
+           regexp_extract(file_path, '^invoices/([^/]+)/csv/([0-9]{6})_invoice_([^/]+?)(?:-([0-9]+))?\.csv$', 4) AS suffix
     FROM invoice_lines
 ),
 split AS (

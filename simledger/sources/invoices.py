@@ -18,30 +18,28 @@ from simledger import config
 from simledger.functions import csvfields
 from simledger.session import shared_dir
 
-_FILE_RANK_BASE = 10_000_000_000
-
 
 def tag_paths(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     """Add supplier, month, continuation and invoice order columns parsed from the file path.
 
-    A path is an invoice file when it ends in invoices/<supplier>/csv/<yyyyMM>_invoice_<supplier>.csv
+    A path is an invoice file when it is invoices/<supplier>/csv/<yyyyMM>_invoice_<supplier>.csv
     or ..._invoice_<supplier>-<nn>.csv, with both supplier names equal and known.  Other paths get
     a null supplier.  `file_rank` is 0 for the main file and 1 + nn for continuations, so that
     `invoice_pos` (file_rank, then line number) orders the lines of one supplier-month's invoice.
     Only cheap string functions run per path, so the test is affordable on every line.
     """
     parts = F.split(F.col(path_col), "/")
-    name = F.element_at(parts, -1)
-    folder = F.element_at(parts, -3)
+    name = F.get(parts, F.lit(3))
+    folder = F.get(parts, F.lit(1))
     yyyymm = name.substr(1, 6)
     prefix = F.concat(yyyymm, F.lit("_invoice_"), folder)
     tail = name.substr(F.length(prefix) + 1, F.length(name))
     is_main = tail == ".csv"
     is_cont = tail.rlike(r"^-[0-9]+\.csv$")
     valid = (
-        (F.size(parts) >= 4)
-        & (F.element_at(parts, -4) == "invoices")
-        & (F.element_at(parts, -2) == "csv")
+        (F.size(parts) == 4)
+        & (F.get(parts, F.lit(0)) == "invoices")
+        & (F.get(parts, F.lit(2)) == "csv")
         & folder.isin(list(config.SUPPLIERS))
         & yyyymm.rlike(r"^[0-9]{6}$")
         & name.startswith(prefix)
@@ -60,7 +58,7 @@ def tag_paths(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 def invoice_pos(line_no: Column | str = "line_no") -> Column:
     """Position of a line in its supplier-month's invoice: main file first, then continuations."""
     ln = F.col(line_no) if isinstance(line_no, str) else line_no
-    return F.col("file_rank") * F.lit(_FILE_RANK_BASE) + ln
+    return F.struct(F.col("file_rank"), ln.alias("line_no"))
 
 
 def landed_files(lines: DataFrame, info: DataFrame | None = None) -> DataFrame:
@@ -74,18 +72,6 @@ def landed_months(lines: DataFrame) -> DataFrame:
     return landed_files(lines).select("supplier", "month").distinct()
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a table read in fewer tasks than the session has cores over all of them.
-
-    Line parsing is CPU-bound; a small table stored as one row group scans in one task.  Large
-    tables already scan in many splits and pass through unchanged, so no shuffle is added there.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 @dataclass
 class Parsed:
     """Typed rows of one layout and the lines that did not parse."""
@@ -111,8 +97,8 @@ def file_info(lines: DataFrame, header_candidates: DataFrame | None = None, mate
     row per file) and is checkpointed to the session's shared folder: later plans read it instead
     of re-deriving it, and the optimizer cannot copy the path parsing back onto every line.
     `header_candidates` holds (file_path, line_no, line) rows that may be headers (by default the
-    first lines of `lines`); files whose header has not been seen get a null header.  Paths that
-    are not invoice files get a null supplier.
+    first lines of `lines`).  `header_seen` is null for files whose header has not come yet, and
+    `header` also where it cannot be read.  Paths that are not invoice files get a null supplier.
     """
     counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
     paths = tag_paths(counts).withColumn("header_line", _header_line_of(F.col("supplier")))
@@ -124,7 +110,7 @@ def file_info(lines: DataFrame, header_candidates: DataFrame | None = None, mate
         cands.filter(F.col("line_no") <= MAX_HEADER_LINE)
         .join(paths.select("file_path", "header_line"), "file_path", "inner")
         .filter(F.col("line_no") == F.col("header_line"))
-        .select("file_path", csvfields.fields(F.col("line")).alias("header"))
+        .select("file_path", csvfields.fields(F.col("line")).alias("header"), F.lit(True).alias("header_seen"))
     )
     info = paths.join(heads, "file_path", "left")
     return info.checkpoint(eager=True) if materialize else info
@@ -171,8 +157,12 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
         F.size(hdr).alias("_width"), header_ok.alias("_header_ok"),
         *[F.array_position(hdr, h).cast("int").alias(f"_p_{c}") for c, h in names.items()],
     )
+    # The folder test reaches the scan, so row groups of other suppliers' invoices are skipped there.
+    own = F.lit(False)
+    for supplier in layout.suppliers:
+        own = own | F.col("file_path").startswith(f"invoices/{supplier}/")
     data = (
-        lines.join(files, "file_path", "inner")
+        lines.filter(own).join(files, "file_path", "inner")
         .filter(F.col("line_no") > F.col("header_line"))
         .withColumn("_fields", csvfields.fields(F.col("line")))
     )
@@ -193,7 +183,8 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
         *[F.col(c) for c in layout.text],
         *[F.col(c).alias(f"_s_{c}") for c in [*layout.money, *layout.whole]],
         *[F.col(c).try_cast(config.MONEY).alias(c) for c in layout.money],
-        *[F.col(c).try_cast("bigint").alias(c) for c in layout.whole],
+        # Whole numbers may carry decimals of zero, as spreadsheets write them.
+        *[F.regexp_replace(c, r"\.0+$", "").try_cast("bigint").alias(c) for c in layout.whole],
     )
     bad_number = F.lit(False)
     for c in [*layout.money, *layout.whole]:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from simledger import config, schemas
 from simledger.sources import invoices as invoice_files
@@ -69,10 +69,10 @@ class InvoiceStream:
         self._write(lines.filter(F.col("line_no") <= invoice_files.MAX_HEADER_LINE), "headers", batch_id)
         seen = self._read("headers", schemas.INVOICE_LINES).filter(F.col("batch") <= batch_id).drop("batch")
         info = invoice_files.file_info(lines, header_candidates=seen)
-        ready = info.filter(F.col("header").isNotNull())
+        ready = info.filter("header_seen")
         rows, quarantine = common_rows(lines, ready)
         waiting = (
-            lines.join(info.filter(F.col("header").isNull()).select("file_path", "header_line"), "file_path")
+            lines.join(info.filter(F.col("header_seen").isNull()).select("file_path", "header_line"), "file_path")
             .filter(F.col("line_no") > F.col("header_line"))
             .select("file_path", "line_no", "line")
         )
@@ -83,9 +83,9 @@ class InvoiceStream:
     def result(self) -> DataFrame:
         """Every line delivered so far, in the common columns."""
         schema = StructType([
-            StructField("supplier", StringType()), StructField("month", StringType()),
+            StructField("supplier", StringType()), StructField("month", DateType()),
             StructField("file_path", StringType()), StructField("line_no", LongType()),
-            StructField("sim_ref", StringType()), StructField("amount", StringType()),
+            StructField("sim_ref", StringType()), StructField("amount", DecimalType(18, 6)),
         ])
         if not _exists(self.spark, self.path("rows")):
             return self.spark.createDataFrame([], schema).select(*COMMON)
@@ -101,17 +101,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def start(spark: SparkSession, source: str, root: str, available_now: bool = True,
-          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streamed parse of the invoice-line parquet files landing in folder `source`.
 
-    `file_glob` limits the files read (for a folder holding other tables too).  Progress is kept
-    in `<root>/checkpoint`; a restarted query continues from it.
+    Progress is kept in `<root>/checkpoint`; a restarted query continues from it.
     """
     reader = spark.readStream.schema(schemas.INVOICE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     out = InvoiceStream(spark, root)
     writer = (
         reader.parquet(source).writeStream.foreachBatch(out.process)

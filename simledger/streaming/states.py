@@ -16,11 +16,9 @@ from simledger import schemas
 
 
 def start(spark: SparkSession, source: str, root: str, available_now: bool = True,
-          file_glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streamed state maintenance over state-change parquet files landing in `source`."""
     reader = spark.readStream.schema(schemas.DEVICE_STATES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     states = reader.parquet(source)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from simledger import schemas
+from simledger.sources.store import is_folder
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,6 +14,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table, or a folder that Parquet files land in, read as a stream.
+
+    A stream watches a folder.  Where the table is a single file, that is the folder around it,
+    with every other file left out.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if not is_folder(spark, path):
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
+
+
 class Tables:
     """The input tables of one data folder, each read on first use.
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from simledger import config, schemas
 from simledger.sources import invoices as invoice_files
+from simledger.sources.tables import stream_table
 
 COMMON = ["supplier", "month", "file_path", "line_no", "sim_ref", "amount"]
 
@@ -106,12 +107,10 @@ def start(spark: SparkSession, source: str, root: str, available_now: bool = Tru
 
     Progress is kept in `<root>/checkpoint`; a restarted query continues from it.
     """
-    reader = spark.readStream.schema(schemas.INVOICE_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = stream_table(spark, source, schemas.INVOICE_LINES, max_files_per_trigger)
     out = InvoiceStream(spark, root)
     writer = (
-        reader.parquet(source).writeStream.foreachBatch(out.process)
+        landed.writeStream.foreachBatch(out.process)
         .option("checkpointLocation", f"{out.root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simledger import schemas
+from simledger.sources.tables import stream_table
 
 
 def start(spark: SparkSession, source: str, root: str, available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streamed state maintenance over state-change parquet files landing in `source`."""
-    reader = spark.readStream.schema(schemas.DEVICE_STATES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    states = reader.parquet(source)
+    states = stream_table(spark, source, schemas.DEVICE_STATES, max_files_per_trigger)
     latest = (
         states.filter(F.col("product_imei").isNotNull() & F.col("state_id").isNotNull())
         .groupBy("product_imei")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from simledger.llm.common import read_table, stored
 
-QUERIES_PER_BLOCK = 1024
+# Vectors are copied to every block of the other side, so large blocks keep the shuffle small.
+QUERIES_PER_BLOCK = 8192
 CANDIDATES_PER_BLOCK = 16_384
 RESULT = "query_id long, vec_id long, score long"
 

@@ -62,7 +62,8 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of the KINDS in a text, sorted."""
     spans = [(start, 0, end) for start, end in emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12:

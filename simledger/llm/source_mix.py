@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simledger.llm.common import WORD, read_table, stored, text_key
@@ -43,26 +43,43 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     return levels.withColumn("target", F.least(cap, F.col("_weight") * level)).drop("_no", "_weight", "_level")
 
 
-def split_among_shards(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Deal each source's quota of blocks to the shards: (source_no, n) to (source_no, number, shard).
+def running_total(rows: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:
+    """Add `name`, the sum of `value` over a row and all before it, and `name`_of, the sum over all.
 
-    Each node of the tree halves its range of shards and sends the left half its share of the
-    node's blocks, drawn without replacement.  A source's blocks are numbered from 1, shard by shard.
+    Both are taken within `keys`, in the order of a 64-bit hash, which has to differ between rows.
+    Sums over 4096 ranges of the hash come first, and each range then starts where the ones before
+    it end, so no task has to sort a whole key.
     """
-    tickets = quotas.select("source_no", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("ticket"),
-                            F.lit(0).alias("low"), F.lit(n_shards).alias("high"))
-    for level in range((n_shards - 1).bit_length()):
-        node = Window.partitionBy("low", "high")
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        left = F.floor(F.count("*").over(node) * (middle - F.col("low")) / (F.col("high") - F.col("low")))
-        rank = F.row_number().over(node.orderBy(F.xxhash64("source_no", "ticket", F.lit(seed + level)), "source_no", "ticket"))
-        drawn = tickets.withColumn("middle", middle).withColumn("goes_left", rank <= left)
-        splits = F.col("high") - F.col("low") > 1
-        tickets = drawn.select(
-            "source_no", "ticket", F.when(splits & ~F.col("goes_left"), F.col("middle")).otherwise(F.col("low")).alias("low"),
-            F.when(splits & F.col("goes_left"), F.col("middle")).otherwise(F.col("high")).alias("high"))
-    number = F.row_number().over(Window.partitionBy("source_no").orderBy("low", "ticket"))
-    return tickets.select("source_no", number.alias("number"), F.col("low").alias("shard"))
+    ranged = rows.withColumn("_order", order).withColumn("_value", value).withColumn("_range", F.shiftright("_order", 52))
+    all_ranges = Window.partitionBy(*keys)
+    before = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*keys, "_range").agg(F.sum("_value").alias("_sum")).select(
+        *keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"), F.sum("_sum").over(all_ranges).alias(f"{name}_of"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("_within", F.sum("_value").over(within)).join(starts, [*keys, "_range"])
+    return summed.withColumn(name, F.col("_start") + F.col("_within")).drop("_order", "_value", "_range", "_within", "_start")
+
+
+def split_among_shards(draws: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Add the shard of each drawn block, for rows of (source_no, block, draw).
+
+    All draws stand in one random order.  Each node of the tree halves its range of shards and sends
+    the first of its draws, in the left half's exact share, to the left.  That is a draw without
+    replacement from what the node holds, so the sources' quotas in each half are multivariate
+    hypergeometric, and no two shards get the same draw.
+    """
+    order = F.xxhash64("source_no", "block", "draw", F.lit(seed))
+    nodes = running_total(draws, [], order, F.lit(1), "place").withColumn("low", F.lit(0)).withColumn("high", F.lit(n_shards))
+    for _ in range((n_shards - 1).bit_length()):
+        nodes = nodes.withColumn("middle", F.expr("cast((low + high) div 2 as int)"))
+        nodes = nodes.withColumn("left", F.expr("place_of * (middle - low) div (high - low)"))
+        left, splits = F.col("place") <= F.col("left"), F.col("high") - F.col("low") > 1
+        nodes = nodes.withColumns({
+            "low": F.when(splits & ~left, F.col("middle")).otherwise(F.col("low")),
+            "high": F.when(splits & left, F.col("middle")).otherwise(F.col("high")),
+            "place": F.when(splits & ~left, F.col("place") - F.col("left")).otherwise(F.col("place")),
+            "place_of": F.when(~splits, F.col("place_of")).when(left, F.col("left")).otherwise(F.col("place_of") - F.col("left"))})
+    return nodes.select(*draws.columns, F.col("low").alias("shard"))
 
 
 # Walks over a block's documents, largest first, and takes each that still fits.
@@ -95,11 +112,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
         return joined.withColumn("block", F.pmod(F.xxhash64("pick", F.lit("block")), "n_blocks"))
 
     placed = in_blocks(slim)
-    blocks = placed.groupBy("source_no", "block").agg(
+    blocks = stored(placed.groupBy("source_no", "block").agg(
         F.sum("size").alias("words"), F.first("rounds").alias("rounds"),
-        F.first(F.col("target") - F.col("rounds") * F.col("source_size")).alias("wanted"))
-    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64("block", F.lit(seed)), "block")
-    blocks = blocks.withColumn("room", F.col("wanted") - F.sum("words").over(permuted) + F.col("words"))
+        F.first(F.col("target") - F.col("rounds") * F.col("source_size")).alias("wanted")))
+    blocks = running_total(blocks, ["source_no"], F.xxhash64("block", F.lit(seed)), F.col("words"), "through")
+    blocks = blocks.withColumn("room", F.col("wanted") - F.col("through") + F.col("words"))
     whole, part = F.col("room") >= F.col("words"), (F.col("room") > 0) & (F.col("room") < F.col("words"))
     blocks = stored(blocks.select(
         "source_no", "block", "room", part.alias("part"),
@@ -112,10 +129,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     chosen = stored(filled.select(F.col("source_no").alias("chosen_of"), F.explode(F.expr(FILL)).alias("chosen")))
 
     draws = blocks.filter("draws > 0").select("source_no", "block", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"))
-    by_source = Window.partitionBy("source_no").orderBy(F.xxhash64("block", "draw", F.lit(seed)), "block", "draw")
-    numbered = draws.withColumn("number", F.row_number().over(by_source))
-    dealt = split_among_shards(draws.groupBy("source_no").agg(F.count("*").alias("n")), n_shards, seed)
-    shards = numbered.join(dealt, ["source_no", "number"]).groupBy("source_no", "block").agg(
+    shards = split_among_shards(draws, n_shards, seed).groupBy("source_no", "block").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("draw", "shard"))), lambda x: x["shard"]).alias("shards"))
     plan = stored(blocks.join(shards, ["source_no", "block"], "left").select("source_no", "block", "part", "draws", "shards"))
 

@@ -178,11 +178,21 @@ def test_mix_takes_what_sources_should_give(spark):
 
 def test_quotas_are_split_without_loss(spark):
     quotas = {1: 40, 2: 7, 3: 1}
-    rows = source_mix.split_among_shards(spark.createDataFrame(list(quotas.items()), "source_no int, n long"), 6, 0).collect()
-    for source, n in quotas.items():
-        assert sorted(r["number"] for r in rows if r["source_no"] == source) == list(range(1, n + 1))
-    counts = [sum(r["shard"] == s for r in rows) for s in range(6)]
-    assert sum(counts) == 48 and max(counts) - min(counts) <= 1
+    draws = spark.createDataFrame([(s, b, 1) for s, n in quotas.items() for b in range(n)], "source_no int, block long, draw int")
+    splits = [source_mix.split_among_shards(draws, 6, seed).collect() for seed in range(4)]
+    for rows in splits:
+        assert sorted((r["source_no"], r["block"]) for r in rows) == sorted((s, b) for s, n in quotas.items() for b in range(n))
+        counts = [sum(r["shard"] == s for r in rows) for s in range(6)]
+        assert sum(counts) == 48 and max(counts) - min(counts) <= 1
+    assert len({tuple(sorted(map(tuple, rows))) for rows in splits}) == 4  # another seed deals the blocks anew
+
+
+def test_running_total_follows_the_hash(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("ab"), rng.getrandbits(64) - (1 << 63), rng.randrange(9)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, h long, n long")
+    got = {r["h"]: (r["t"], r["t_of"]) for r in source_mix.running_total(df, ["k"], F.col("h"), F.col("n"), "t").collect()}
+    assert got == {h: (sum(m for j, g, m in rows if j == k and g <= h), sum(m for j, _, m in rows if j == k)) for k, h, _ in rows}
 
 
 def test_top_k_equals_a_full_comparison(spark, monkeypatch):

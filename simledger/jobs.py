@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from simledger import config, session
 from simledger.functions import calendar
 from simledger.operators import owners
-from simledger.plans import backfill, catalog, checks, fleet, invoices, reports, sims
+from simledger.plans import backfill, catalog, changes, checks, fleet, invoices, reports, sims
 from simledger.sources import invoices as invoice_files
 from simledger.sources.tables import Tables
 
@@ -245,6 +245,12 @@ def owner_transfers(spark: SparkSession, tables_dir: str, as_of: AsOf = config.D
     return checks.owner_transfers(_run(spark, tables_dir, as_of).snapshot)
 
 
+def snapshot_drift(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
+    """Device-months of the table stored_snapshots that a rebuild would change, add or remove."""
+    r = _run(spark, tables_dir, as_of)
+    return changes.snapshot_drift(r.t.stored_snapshots, r.build_snapshot(), r.spine)
+
+
 def devices_with_several_sims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices fitted with more than one SIM part."""
     return checks.devices_with_several_sims(_run(spark, tables_dir).sim_parts)
@@ -474,6 +480,11 @@ def entity_month_costs(spark: SparkSession, tables_dir: str, as_of: AsOf = confi
     return reports.entity_month_costs(_run(spark, tables_dir, as_of).summary)
 
 
+def cost_change_drivers(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
+    """Each entity's monthly cost change per supplier, by devices gained, lost and changed."""
+    return changes.cost_change_drivers(_run(spark, tables_dir, as_of).itemised)
+
+
 def top_cost_entities(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """The ten most expensive entities per supplier and month."""
     return reports.top_cost_entities(_run(spark, tables_dir, as_of).summary)
@@ -538,6 +549,12 @@ def superseded_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.superseded(_run(spark, tables_dir).catalog)
 
 
+def reissued_invoice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a re-issued invoice charges differently per number from the one it displaces."""
+    r = _run(spark, tables_dir)
+    return changes.reissued_invoice_changes(catalog.superseded(r.catalog), r.t.invoice_bodies)
+
+
 def missing_invoice_months(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """Closed months without a landed invoice after a supplier's first landed month."""
     r = _run(spark, tables_dir, as_of)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     LongType,
     StringType,
     StructField,
@@ -41,6 +42,15 @@ SIM_DETAILS = _struct(
 
 INVOICE_CATALOG = _struct(("invref", S), ("date", S), ("supplier", S), ("position", L))
 INVOICE_LINES = _struct(("file_path", S), ("line_no", L), ("line", S))
+INVOICE_ELEMENT = _struct(*[(c, S) for c in (
+    "ctn", "rental", "gprs", "gprs_usage", "gprsroam", "sms", "sms_usage", "smsroam", "nettotal")])
+INVOICE_BODIES = _struct(
+    ("page_id", L), ("supplier", S), ("invref", S), ("fetched_at", TS), ("lines", ArrayType(INVOICE_ELEMENT, True))
+)
+
+STORED_SNAPSHOTS = _struct(
+    ("month", DateType()), ("product_imei", S), ("entity", S), ("sim", S), ("imsi", S), ("iccid", S), ("product", S), ("state", S)
+)
 
 TABLES: dict[str, StructType] = {
     "devices": DEVICES,
@@ -55,4 +65,6 @@ TABLES: dict[str, StructType] = {
     "sim_details": SIM_DETAILS,
     "invoice_catalog": INVOICE_CATALOG,
     "invoice_lines": INVOICE_LINES,
+    "invoice_bodies": INVOICE_BODIES,
+    "stored_snapshots": STORED_SNAPSHOTS,
 }

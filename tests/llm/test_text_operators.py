@@ -178,6 +178,12 @@ def test_personal_data_by_format(spark):
         assert got[i]["listed"] == ",".join(f"{pii.KINDS[k]}:{s}:{e}" for s, k, e in expected)
 
 
+def test_long_runs_of_zeros_in_addresses():
+    zeros = "0" * 5000
+    assert pii.known_formats(f"{zeros}.1.1.{zeros}7") == [(0, 1, 10_006)]
+    assert pii.known_formats(f"1.1.{zeros}256.1") == []
+
+
 def test_personal_data_table(spark, tmp_path):
     documents(spark, PRIVATE).write.parquet(str(tmp_path / "documents.parquet"))
     got = by_id(pii.document_personal_data(spark, str(tmp_path)))

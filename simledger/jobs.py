@@ -286,15 +286,23 @@ def sim_list_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sims.sim_list_rows(Tables(spark, tables_dir).sim_pages, "WL")
 
 
-def sim_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """WL and Intelligent SIM lists with tariff, MNO and billed number."""
-    return _run(spark, tables_dir).inventory
+def sim_inventory(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """WL and Intelligent SIM lists with tariff, MNO and billed number, stored at one path.
+
+    A list that `store` already holds is never replaced; the job then fails.
+    """
+    path = f"{_store(spark, store, 'sim-lists')}/wl-and-intelligent"
+    _run(spark, tables_dir).inventory.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def eseye_sim_list(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The Eseye SIM list joined from its landed pages, stored at one path."""
+    """The Eseye SIM list joined from its landed pages, stored at one path.
+
+    A list that `store` already holds is never replaced; the job then fails.
+    """
     path = f"{_store(spark, store, 'sim-lists')}/eseye"
-    sims.eseye_sim_list(Tables(spark, tables_dir).sim_pages).write.mode("overwrite").parquet(path)
+    sims.eseye_sim_list(Tables(spark, tables_dir).sim_pages).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from simledger import config, session
 from simledger.functions import calendar
 from simledger.operators import owners
-from simledger.plans import backfill, catalog, changes, checks, fleet, invoices, reports, sims
+from simledger.plans import backfill, catalog, changes, checks, filing, fleet, invoices, reports, sims
 from simledger.sources import invoices as invoice_files
 from simledger.sources.tables import Tables
 
@@ -74,14 +74,16 @@ class Run:
 
     @cached_property
     def materialized_snapshot(self) -> DataFrame:
-        """The snapshot built once and checkpointed to the shared folder, for plans that use it
-        several times.  Each supplier's itemisation filters the snapshot to its own SIM supplier;
-        the optimizer pushes those filters into the snapshot plan, so unmaterialized copies differ
-        and would each rebuild ownership and state."""
+        """The snapshot built once and stored in the shared folder, for plans that use it several
+        times.  Each supplier's itemisation filters the snapshot to its own SIM supplier; the
+        optimizer pushes those filters down, so unstored copies would differ and each rebuild
+        ownership and state."""
         if self._snapshot is not None:
             return self._snapshot
-        session.shared_dir(self.spark)
-        return self.build_snapshot().checkpoint(eager=True)
+        path = session.run_dir(self.spark, "snapshot")
+        snapshot = self.build_snapshot()
+        snapshot.write.parquet(path)
+        return self.spark.read.schema(snapshot.schema).parquet(path)
 
     # SIM inventory
     @cached_property
@@ -170,6 +172,21 @@ def _store(spark: SparkSession, store: str | None, name: str) -> str:
     return store.rstrip("/") if store else session.run_dir(spark, name)
 
 
+def _report_run(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None) -> Run:
+    """A run that takes month-end snapshots from `store`, where missing months are built first."""
+    r = _run(spark, tables_dir, as_of)
+    if store is None:
+        return r
+    root = store.rstrip("/")
+    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
+    return Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
+
+
+def _itemise(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None, supplier: str) -> DataFrame:
+    items = _report_run(spark, tables_dir, as_of, store).itemise(supplier)
+    return backfill.write_itemised(items, _store(spark, store, "reports"), supplier)
+
+
 # ---------------------------------------------------------------- fleet
 
 
@@ -226,7 +243,7 @@ def device_month_snapshot(spark: SparkSession, tables_dir: str, as_of: AsOf = co
     """
     r = _run(spark, tables_dir, as_of)
     root = _store(spark, store, "snapshots")
-    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot).collect()
+    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
     return backfill.read_snapshot(spark, root).join(r.spine.select("month"), "month", "left_semi")
 
 
@@ -445,37 +462,61 @@ def invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.invoice_total_mismatch(r.wl_lines, r.aeris_by_imsi)
 
 
-def itemise_wl(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Itemised WL report."""
-    return _run(spark, tables_dir, as_of).itemise("WL")
+def itemise_wl(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+               store: str | None = None) -> DataFrame:
+    """Itemised WL report, stored with one partition per month."""
+    return _itemise(spark, tables_dir, as_of, store, "WL")
 
 
-def itemise_intelligent(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Itemised Intelligent report."""
-    return _run(spark, tables_dir, as_of).itemise("Intelligent")
+def itemise_intelligent(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                        store: str | None = None) -> DataFrame:
+    """Itemised Intelligent report, stored with one partition per month."""
+    return _itemise(spark, tables_dir, as_of, store, "Intelligent")
 
 
-def itemise_aeris(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Itemised Aeris report."""
-    return _run(spark, tables_dir, as_of).itemise("Aeris")
+def itemise_aeris(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """Itemised Aeris report, stored with one partition per month."""
+    return _itemise(spark, tables_dir, as_of, store, "Aeris")
 
 
-def itemise_eseye(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Itemised Eseye report."""
-    return _run(spark, tables_dir, as_of).itemise("Eseye")
+def itemise_eseye(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """Itemised Eseye report, stored with one partition per month."""
+    return _itemise(spark, tables_dir, as_of, store, "Eseye")
 
 
-def itemise_vodafone(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Itemised Vodafone report."""
-    return _run(spark, tables_dir, as_of).itemise("Vodafone")
+def itemise_vodafone(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                     store: str | None = None) -> DataFrame:
+    """Itemised Vodafone report, stored with one partition per month."""
+    return _itemise(spark, tables_dir, as_of, store, "Vodafone")
 
 
 # ---------------------------------------------------------------- reports
 
 
-def monthly_cost_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Monthly cost summary per supplier by entity, product, state and tariff."""
-    return _run(spark, tables_dir, as_of).summary
+def monthly_cost_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                         store: str | None = None) -> DataFrame:
+    """Monthly cost summary per supplier by entity, product, state and tariff.
+
+    The itemised reports are stored first, then the summary made from them.
+    """
+    r = _report_run(spark, tables_dir, as_of, store)
+    snapshot = r.materialized_snapshot
+    makers = {s: (lambda s=s: r.itemise(s, snapshot)) for s in config.SUPPLIERS}
+    return backfill.write_reports(spark, _store(spark, store, "reports"), makers)[1]
+
+
+def report_files(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                 store: str | None = None) -> DataFrame:
+    """Every month's itemised reports, summaries and snapshot as named CSV files, for people and BI tools.
+
+    A file that `store` already holds is never replaced; the job then fails.
+    """
+    r = _run(spark, tables_dir, as_of)
+    snapshot = r.materialized_snapshot
+    itemised = {s: r.itemise(s, snapshot) for s in config.SUPPLIERS}
+    return filing.report_files(itemised, r.summary, snapshot, r.landed_months, r.spine, _store(spark, store, "report-files"))
 
 
 def tariff_month_costs(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
@@ -510,8 +551,7 @@ def unattributed_charges(spark: SparkSession, tables_dir: str, as_of: AsOf = con
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """Itemised against summary totals per supplier and month."""
-    r = _run(spark, tables_dir, as_of)
-    return reports.summary_reconciliation(r.itemised, r.summary)
+    return reports.summary_reconciliation(_run(spark, tables_dir, as_of).itemised)
 
 
 def attribution_reconciliation(spark: SparkSession, tables_dir: str,
@@ -552,6 +592,16 @@ def invoice_ingest_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.ingest_plan(r.catalog, r.landed_months)
 
 
+def invoice_filing(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fetched invoices filed as CSV under their billing month; their records as read back.
+
+    Months that have landed, or that `store` already holds a file for, are left untouched.
+    """
+    r = _run(spark, tables_dir)
+    plan = catalog.ingest_plan(r.catalog, r.landed_months)
+    return filing.file_invoices(plan, r.t.invoice_bodies, _store(spark, store, "invoice-files"))
+
+
 def superseded_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed invoices that lose to an earlier-listed invoice of the same supplier-month."""
     return catalog.superseded(_run(spark, tables_dir).catalog)
@@ -581,7 +631,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, as_of: AsOf = config.D
     """Produce every missing itemised and summary report; a second run writes nothing."""
     root = _store(spark, store, "reports")
     r = _run(spark, tables_dir, as_of)
-    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot).collect()
+    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
     stored = Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
     makers = {s: (lambda s=s: stored.itemise(s)) for s in config.SUPPLIERS}
     return backfill.report_backfill(spark, root, stored.landed_months, stored.spine, makers)
@@ -669,16 +719,21 @@ def sim_list_export(spark: SparkSession, tables_dir: str, store: str | None = No
     return back.select(*sims.INVENTORY_COLUMNS)
 
 
-def stage_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
-    """Row counts at the main stages: devices, snapshot and eligible states per month, SIM lists."""
+def stage_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                 store: str | None = None) -> DataFrame:
+    """Row counts at the main stages: devices, snapshot and eligible states per month, SIM lists.
+
+    Snapshot counts are those recorded when `store` was filled; only missing months are built.
+    """
     from pyspark.sql import Window
 
     r = _run(spark, tables_dir, as_of)
     null_month = F.lit(None).cast("date").alias("month")
     devices = r.t.devices.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("devices").alias("stage"), null_month, "rows")
-    snap = r.snapshot.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("snapshot").alias("stage"), "month", "rows"
-    )
+    root = _store(spark, store, "snapshots")
+    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
+    recorded = backfill.snapshot_counts(spark, root).join(r.spine.select("month"), "month", "left_semi")
+    snap = recorded.filter(F.col("rows") > 0).select(F.lit("snapshot").alias("stage"), "month", "rows")
     per_month = (
         r.t.device_states.filter(F.col("created_at").isNotNull())
         .withColumn("month", F.greatest(calendar.month_of(F.col("created_at")), F.lit(r.first)))

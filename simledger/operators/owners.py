@@ -77,18 +77,15 @@ def emptied(groups: DataFrame) -> DataFrame:
 def tie_cases(candidates: DataFrame) -> DataFrame:
     """Device-months where tier-0 candidates share the newest date_added, so only the tie-break decides."""
     tier0 = with_tier(candidates).filter(F.col("tier") == 0)
-    newest = tier0.groupBy(*GROUP).agg(F.max("date_added").alias("date_added"))
-    tied = tier0.join(newest, [*GROUP, "date_added"], "inner")
     pick = F.struct(
         F.col("entity_id").isNull().alias("en"), F.col("entity_id").alias("entity_id"),
         F.col("sim").isNull().alias("sn"), F.col("sim").alias("sim"),
     )
-    g = tied.groupBy(*GROUP).agg(
+    per_date = tier0.groupBy(*GROUP, "date_added").agg(
         F.count(F.lit(1)).alias("tied"),
         F.countDistinct("entity_id").alias("distinct_entities"),
-        F.min(pick).alias("_p"),
-    )
-    return g.filter(F.col("tied") >= 2).select(
-        "month", "product_imei", "tied", "distinct_entities",
-        F.col("_p.entity_id").alias("entity_id"), F.col("_p.sim").alias("sim"),
+        F.min(pick).alias("pick"),
     )
+    newest = per_date.groupBy(*GROUP).agg(F.max_by(F.struct("tied", "distinct_entities", "pick"), "date_added").alias("newest"))
+    return newest.filter(F.col("newest.tied") >= 2).select(
+        "month", "product_imei", "newest.tied", "newest.distinct_entities", "newest.pick.entity_id", "newest.pick.sim")

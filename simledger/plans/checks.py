@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -103,12 +103,9 @@ def state_mix_by_month(snapshot: DataFrame) -> DataFrame:
 
 def owner_transfers(snapshot: DataFrame) -> DataFrame:
     """Devices whose owning entity changed from one month end to the next (null counts as a value)."""
-    cur = snapshot.select("month", "product_imei", "entity")
-    prev = snapshot.select(
-        F.add_months("month", 1).alias("month"), "product_imei", F.col("entity").alias("previous_entity")
-    )
-    return (
-        cur.join(prev, ["month", "product_imei"], "inner")
-        .filter(~F.col("entity").eqNullSafe(F.col("previous_entity")))
-        .select("month", "product_imei", "previous_entity", "entity")
-    )
+    months = Window.partitionBy("product_imei").orderBy("month")
+    owned = snapshot.filter(F.col("product_imei").isNotNull()).select(
+        "month", "product_imei", F.lag("entity").over(months).alias("previous_entity"), "entity",
+        F.lag("month").over(months).alias("_previous"))
+    changed = (F.add_months("_previous", 1) == F.col("month")) & ~F.col("entity").eqNullSafe(F.col("previous_entity"))
+    return owned.filter(changed).drop("_previous")

@@ -88,21 +88,14 @@ def unattributed_charges(items: DataFrame) -> DataFrame:
     )
 
 
-def summary_reconciliation(items: DataFrame, summary: DataFrame) -> DataFrame:
-    null_key = F.lit(False)
-    for c in GROUP_KEYS:
-        null_key = null_key | F.col(c).isNull()
-    it = items.groupBy("supplier", "month").agg(
-        money_sum("total").alias("itemised_total"), F.count_if(null_key).alias("dropped_rows")
-    )
-    sm = summary.groupBy("supplier", "month").agg(money_sum("total").alias("summary_total"))
-    j = it.join(sm, ["supplier", "month"], "left").withColumn(
-        "summary_total", F.coalesce(F.col("summary_total"), F.lit(0).cast(config.MONEY))
-    )
-    return j.select(
-        "supplier", "month", "itemised_total", "summary_total",
-        (F.col("itemised_total") - F.col("summary_total")).cast(config.MONEY).alias("dropped_total"),
-        "dropped_rows",
+def summary_reconciliation(items: DataFrame) -> DataFrame:
+    """Itemised totals against what the summary keeps of them: rows with all its group keys."""
+    dropped = F.array_contains(F.array(*[F.col(c).isNull() for c in GROUP_KEYS]), True)
+    return items.groupBy("supplier", "month").agg(
+        money_sum("total").alias("itemised_total"),
+        money_sum(F.when(~dropped, F.col("total"))).alias("summary_total"),
+        money_sum(F.when(dropped, F.col("total"))).alias("dropped_total"),
+        F.count_if(dropped).alias("dropped_rows"),
     )
 
 

@@ -12,6 +12,7 @@ from simledger import session
 # ASCII white space separates words; every other character, of any script, belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 TEXTS_PER_BATCH = 1000
+BYTES_PER_BATCH = 4 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,12 +38,15 @@ def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let the session send at most TEXTS_PER_BATCH rows to a Python worker at once.
+    """Let the session send at most TEXTS_PER_BATCH rows and about BYTES_PER_BATCH to a Python worker at once.
 
-    Spark's default of 10,000 suits short rows; as many long texts would fill a worker's memory.
+    Spark's default of 10,000 rows suits short ones; as many long texts would fill a worker's memory.
+    Lower settings of the session stay.  A single text above the limit is still sent whole.
     """
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > TEXTS_PER_BATCH:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def utf8(text: str | None) -> bytes:

@@ -53,11 +53,6 @@ def billing_month(issue_date: Column) -> Column:
     return F.add_months(F.trunc(issue_date.cast("date"), "month"), -1)
 
 
-def month_from_yyyymm(text: Column) -> Column:
-    """First day of the month written as yyyyMM."""
-    return F.to_date(text, "yyyyMM")
-
-
 def month_label(month: Column) -> Column:
     """The MM-yyyy label used in summary reports."""
     return F.date_format(month, "MM-yyyy")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,24 +84,6 @@ def currency_of(supplier: str | Column) -> Column:
     return F.create_map(*[x for k, v in config.CURRENCY.items() for x in (F.lit(k), F.lit(v))])[col_(supplier)]
 
 
-def fill_labels(fallback: config.Fallback) -> dict[str, str]:
-    """`fillna` mapping for the fallback labels of one supplier."""
-    d = {"entity": fallback.entity, "state": fallback.state, "product": fallback.product}
-    if fallback.tariff is not None:
-        d["tariff"] = fallback.tariff
-    return d
-
-
 def derive_ctn(imsi: str | Column, msisdn: str | Column, mno: str | Column) -> Column:
     """The number a SIM is billed against: its IMSI for the IMSI-billed MNO, else its MSISDN."""
     return F.when(col_(mno) == config.IMSI_BILLED_MNO, col_(imsi)).otherwise(col_(msisdn))
-
-
-def tariff_and_mno(details: Mapping[str, Column]) -> tuple[Column, Column]:
-    """Tariff and MNO of a SIM detail record; both become INACTIVE, N/A when a parent is missing."""
-    conn, tariff, acct, mno = details["active_connection"], details["customer_tariff"], details["mno_account"], details["mno"]
-    missing = conn.isNull() | tariff.isNull() | acct.isNull() | mno.isNull()
-    return (
-        F.when(missing, F.lit(config.INACTIVE_TARIFF[0])).otherwise(details["tariff_name"]),
-        F.when(missing, F.lit(config.INACTIVE_TARIFF[1])).otherwise(details["mno_name"]),
-    )

@@ -1,15 +1,16 @@
 """Mixing sources to target weights, in whole documents drawn block by block.
 
 Each source has a share of all words by its weight, but at most a few times its own size.  Its
-documents are dealt into blocks; whole rounds of all blocks, then some blocks in permuted order and
-part of one last block, make up its target.  The blocks drawn are split among output shards by a
-tree: at each node, half of the blocks go left by a draw without replacement, so each source's
-quota there is multivariate hypergeometric.  All steps are built-in Spark functions.
+documents are dealt into blocks; whole rounds of all blocks, then blocks in permuted order, the last
+of them in part, make up its target.  The blocks drawn are split among output shards by a tree: at
+each node, half of the blocks go left by a draw without replacement, so each source's quota there is
+multivariate hypergeometric.  All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,7 +85,41 @@ def split_among_shards(draws: DataFrame, n_shards: int, seed: int) -> DataFrame:
 
 # Walks over a block's documents, largest first, and takes each that still fits.
 FILL = """aggregate(docs, named_struct('left', room, 'picks', cast(array() as array<bigint>)),
-    (s, d) -> if(d.size <= s.left, named_struct('left', s.left - d.size, 'picks', s.picks || array(d.pick)), s)).picks"""
+    (s, d) -> if(d.size <= s.left, named_struct('left', s.left - d.size, 'picks', s.picks || array(d.pick)), s))"""
+
+
+def fill(placed: DataFrame, wanted: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Blocks that make up the `room` (words) of each source, and the documents chosen where one is taken in part.
+
+    `placed` has source_no, block, size and pick, `wanted` has source_no and room.  The first result
+    has source_no, block, most (larger documents of the block stay out) and part; the second has
+    chosen_of (a source_no) and chosen (a pick).  Blocks are taken in permuted order until one does
+    not fit, and that one is filled with what fits of it.  What it leaves over goes on to the blocks
+    after it, of which only documents count that are no larger, until nothing is left that fits.
+    """
+    order = F.xxhash64("block", F.lit(seed))
+    rest, taken, chosen = wanted.withColumn("after", F.lit(None).cast("long")), [], []
+    while True:
+        open_ = placed.join(rest.select("source_no", "room", "after"), "source_no").filter(
+            (F.col("size") <= F.col("room")) & (F.col("after").isNull() | (order > F.col("after"))))
+        blocks = stored(open_.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.first("room").alias("most")))
+        blocks = running_total(blocks, ["source_no"], order, F.col("words"), "through")
+        blocks = blocks.withColumn("room", F.col("most") - F.col("through") + F.col("words"))
+        blocks = stored(blocks.filter((F.col("words") > 0) & (F.col("room") > 0)).select(
+            "source_no", "block", "most", "room", (F.col("room") < F.col("words")).alias("part")))
+        taken.append(blocks.select("source_no", "block", "most", "part"))
+
+        last = blocks.filter("part").select("source_no", "block", "most", "room")
+        docs = placed.join(last, ["source_no", "block"]).filter(F.col("size") <= F.col("most")).groupBy("source_no", "block", "pick").agg(
+            F.first("room").alias("room"), F.sum("size").alias("size"))
+        docs = docs.groupBy("source_no", "block").agg(
+            F.first("room").alias("room"), F.sort_array(F.collect_list(F.struct("size", "pick")), asc=False).alias("docs"))
+        filled = stored(docs.select("source_no", order.alias("after"), F.expr(FILL).alias("filled")).select(
+            "source_no", "after", F.col("filled.left").alias("room"), "filled.picks"))
+        chosen.append(filled.select(F.col("source_no").alias("chosen_of"), F.explode("picks").alias("chosen")))
+        rest = filled.filter("room > 0")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, taken), reduce(DataFrame.union, chosen)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, n_shards: int = N_SHARDS,
@@ -93,9 +128,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
 
     Columns: doc, size (words), source_size, target (words wanted of its source), taken (words, with
     repeats) and shards (one for each time the document is drawn).  Equal rows share one fate.  Null
-    and empty texts have size 0; of a source without words nothing is taken.  A source's words
-    differ from its target by less than its smallest document left out, or, where one document is
-    larger than what is wanted, by what the others cannot fill.
+    and empty texts have size 0; of a source without words nothing is taken.  A source's words fall
+    short of its target by less than its smallest document left out.
     """
     rows = docs.select(
         F.struct("*").alias("doc"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -112,30 +146,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
         return joined.withColumn("block", F.pmod(F.xxhash64("pick", F.lit("block")), "n_blocks"))
 
     placed = in_blocks(slim)
-    blocks = stored(placed.groupBy("source_no", "block").agg(
-        F.sum("size").alias("words"), F.first("rounds").alias("rounds"),
-        F.first(F.col("target") - F.col("rounds") * F.col("source_size")).alias("wanted")))
-    blocks = running_total(blocks, ["source_no"], F.xxhash64("block", F.lit(seed)), F.col("words"), "through")
-    blocks = blocks.withColumn("room", F.col("wanted") - F.col("through") + F.col("words"))
-    whole, part = F.col("room") >= F.col("words"), (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    blocks = stored(blocks.select(
-        "source_no", "block", "room", part.alias("part"),
-        (F.col("rounds") + F.when((F.col("words") > 0) & (whole | part), 1).otherwise(0)).alias("draws")))
-
-    last = blocks.filter("part").select("source_no", "block", "room")
-    filled = placed.join(last, ["source_no", "block"]).groupBy("source_no", "pick").agg(
-        F.first("room").alias("room"), F.sum("size").alias("size"))
-    filled = filled.groupBy("source_no").agg(F.first("room").alias("room"), F.sort_array(F.collect_list(F.struct("size", "pick")), asc=False).alias("docs"))
-    chosen = stored(filled.select(F.col("source_no").alias("chosen_of"), F.explode(F.expr(FILL)).alias("chosen")))
+    taken, chosen = fill(placed.select("source_no", "block", "size", "pick"), sources.select(
+        "source_no", (F.col("target") - F.col("rounds") * F.col("source_size")).alias("room")), seed)
+    blocks = placed.groupBy("source_no", "block").agg(F.first("rounds").alias("rounds")).join(taken, ["source_no", "block"], "left")
+    blocks = stored(blocks.select("source_no", "block", "most", "part", (F.col("rounds") + F.col("most").isNotNull().cast("int")).alias("draws")))
 
     draws = blocks.filter("draws > 0").select("source_no", "block", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"))
     shards = split_among_shards(draws, n_shards, seed).groupBy("source_no", "block").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("draw", "shard"))), lambda x: x["shard"]).alias("shards"))
-    plan = stored(blocks.join(shards, ["source_no", "block"], "left").select("source_no", "block", "part", "draws", "shards"))
+    plan = stored(blocks.join(shards, ["source_no", "block"], "left").select("source_no", "block", "most", "part", "draws", "shards"))
 
     drawn = in_blocks(rows).join(plan, ["source_no", "block"]).join(
         chosen, F.col("part") & (F.col("source_no") == F.col("chosen_of")) & (F.col("pick") == F.col("chosen")), "left")
-    times = F.col("draws") - (F.col("part") & F.col("chosen").isNull()).cast("int")
+    left_out = (F.col("size") > F.col("most")) | (F.col("part") & F.col("chosen").isNull())
+    times = F.col("draws") - F.coalesce(left_out, F.lit(False)).cast("int")
     return drawn.select("doc", "size", "source_size", "target", (F.col("size") * times).alias("taken"),
                         F.when(times > 0, F.slice("shards", 1, times)).otherwise(F.array().cast("array<int>")).alias("shards"),
                         "block", "pick")

@@ -176,6 +176,15 @@ def test_mix_takes_what_sources_should_give(spark):
     assert source_mix.mix(docs.limit(0)).count() == 0
 
 
+def test_very_long_documents_leave_no_gap(spark):
+    # Each source has a document longer than what the blocks before its own leave to take.
+    sizes = [20_000 if i < 2 else 40 + i % 50 for i in range(1600)]
+    docs = documents(spark, ["w " * n for n in sizes], ["ab"[i % 2] for i in range(len(sizes))])
+    for seed in range(4):
+        rows = source_mix.mix(docs, seed=seed).groupBy("doc.source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+        assert len(rows) == 2 and all(0 <= r["target"] - r["taken"] < 40 for r in rows)
+
+
 def test_quotas_are_split_without_loss(spark):
     quotas = {1: 40, 2: 7, 3: 1}
     draws = spark.createDataFrame([(s, b, 1) for s, n in quotas.items() for b in range(n)], "source_no int, block long, draw int")

@@ -3,13 +3,17 @@
 Emails, IP addresses, card numbers and phone numbers are found by their format.  They are the seeds
 of a bootstrap: the words before a seed suggest a pattern, patterns and the identifiers they extract
 form a graph, and Spark scores both sides of it in rounds.  A pattern that mostly extracts known
-personal data then marks the other identifiers found behind the same words.
+personal data then marks the other identifiers found behind the same words.  These count as known
+from then on and suggest further patterns, until no more are found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +29,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
-# Identifiers of unknown format hold three digits in a row somewhere between white space or quotes.
-DIGITS = re.compile(r"[0-9]{3}")
+# Numbers of unknown format are groups between white space, quotes or brackets, with three digits in all.
+DIGITS = re.compile(r"[0-9]++")
+MIN_DIGITS = 3
 EDGE = frozenset(" \t\n\r\x0b\f\"'`,;()[]{}<>=|")
+# What may stand between two groups of one number.
+JOINTS = frozenset([" ", "(", ")", " (", ") "])
+# Addresses of unknown format have an @, or spell it out: name(at)host.example, name at host dot example.
+ADDRESS = re.compile(
+    r"@[^\s\"'`,;()\[\]{}<>=|]*+"
+    r"|\x20?[(\[{<]\x20?at\x20?[)\]}>]\x20?[\w-]++(?:(?:\.|\x20?[(\[{<]\x20?dot\x20?[)\]}>]\x20?|\x20dot\x20)[\w-]++)++"
+    r"|\x20at\x20[\w-]++(?:\x20dot\x20[\w-]++)++", re.IGNORECASE)
 CONTEXT_CHARS = 80
 CONTEXT_WORDS = 2
 
@@ -83,23 +95,51 @@ def words_before(text: str, start: int) -> str:
     return " ".join(line.lower().replace('"', " ").replace("'", " ").split()[-CONTEXT_WORDS:])
 
 
-def unknown_formats(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Tokens that look like identifiers and touch none of the spans."""
-    done, k, reach = 0, 0, 0
+def unknown_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Words that look like an address, with its name and host."""
+    done = 0
+    for m in ADDRESS.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1] not in EDGE:
+            start -= 1
+        done = m.end()
+        if start < done - 1:
+            yield start, done
+
+
+def unknown_formats(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Whole numbers and addresses that touch none of the spans.  They may overlap each other."""
+    starts, reach = [s for s, _, _ in spans], list(accumulate((e for _, _, e in spans), max))
+
+    def apart(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    found = {x for x in unknown_addresses(text) if apart(*x)}
+    done = first = last = digits = 0
     for m in DIGITS.finditer(text):
-        if m.start() < done:
-            continue
         start, end = m.span()
+        if start < done:
+            digits += (end - start) * (done == last)  # only if its group is part of the number
+            continue
         while start > done and text[start - 1] not in EDGE:
             start -= 1
         while end < len(text) and text[end] not in EDGE:
             end += 1
         done = end
-        while k < len(spans) and spans[k][0] < end:
-            reach = max(reach, spans[k][2])
-            k += 1
-        if reach <= start:
-            yield start, end
+        if not apart(start, end):
+            continue
+        if digits and start - last <= 2 and text[last:start] in JOINTS and text[last - 1].isalnum():
+            if text[last] == ")" and first and text[first - 1] == "(":
+                first -= 1
+        else:
+            if digits >= MIN_DIGITS:
+                found.add((first, last))
+            first, digits = start, 0
+        last, digits = end, digits + m.end() - m.start()
+    if digits >= MIN_DIGITS:
+        found.add((first, last))
+    return sorted(found)
 
 
 def find(text: str | None) -> tuple[list[tuple], list[tuple]]:
@@ -120,21 +160,20 @@ def find_in_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                             "mentions": [[dict(zip(mentions, x, strict=True)) for x in b] for _, b in found]})
 
 
-def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """Contexts that reliably precede personal data: columns pattern, kind and confidence.
+def scored_patterns(edges: DataFrame) -> DataFrame:
+    """Contexts with enough seeds: columns context, kind and confidence.
 
-    `mentions` has context, instance and kind (null where unknown).  In each round, a pattern's
-    confidence is the mean score of the instances it extracts, counting one more that scores zero,
-    and an unknown instance scores as the chance that at least one of its patterns is right.
+    `edges` has context, instance, seed (its kind, null where unknown) and n, the instances of the
+    context.  In each round, a pattern's confidence is the mean score of the instances it extracts,
+    counting one more that scores zero, and an unknown instance scores as the chance that at least
+    one of its patterns is right.
     """
-    edges = stored(mentions.groupBy("context", "instance").agg(F.min("kind").alias("seed")))
-    totals = edges.groupBy("context").agg(F.count("*").alias("n"))
-    seeds = edges.filter("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count("*").alias("n_seeds"))
-    seeds = stored(seeds.filter(F.col("n_seeds") >= MIN_SEEDS).join(totals, "context"))
+    seeds = edges.filter("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count("*").alias("n_seeds"), F.first("n").alias("n"))
+    seeds = stored(seeds.filter(F.col("n_seeds") >= MIN_SEEDS))
     unknown = stored(edges.filter("seed is null").join(seeds.select("context", "kind"), "context").select("context", "kind", "instance"))
     patterns = seeds.withColumn("confidence", F.col("n_seeds") / (F.col("n") + 1))
     if unknown.isEmpty():
-        return patterns.select(F.col("context").alias("pattern"), "kind", "confidence")
+        return patterns.select("context", "kind", "confidence")
     for _ in range(ROUNDS):
         miss = F.log(1 - F.least("confidence", F.lit(0.999)))
         scores = unknown.join(patterns.select("context", "kind", "confidence"), ["context", "kind"]).groupBy("instance", "kind").agg(
@@ -142,7 +181,29 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
         extra = unknown.join(scores, ["instance", "kind"]).groupBy("context", "kind").agg(F.sum("score").alias("extra"))
         patterns = stored(seeds.join(extra, ["context", "kind"], "left").withColumn(
             "confidence", (F.col("n_seeds") + F.coalesce("extra", F.lit(0.0))) / (F.col("n") + 1)))
-    return patterns.select(F.col("context").alias("pattern"), "kind", "confidence")
+    return patterns.select("context", "kind", "confidence")
+
+
+def trusted_patterns(mentions: DataFrame) -> DataFrame:
+    """Contexts that reliably precede personal data: columns pattern and of_kind, one row each.
+
+    `mentions` has context, instance and kind (null where unknown).  The instances of trusted
+    patterns are seeds for the contexts not trusted so far, as long as that adds any.
+    """
+    edges = stored(mentions.groupBy("context", "instance").agg(F.min("kind").alias("seed")))
+    sizes = edges.groupBy("context").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SEEDS)
+    edges, trusted = stored(edges.join(sizes, "context")), []
+    while True:
+        best = scored_patterns(edges).filter(F.col("confidence") >= MIN_CONFIDENCE).groupBy("context").agg(
+            F.max("confidence").alias("confidence"), F.max_by("kind", F.struct("confidence", "kind")).alias("of_kind"))
+        best = stored(best)
+        trusted.append(best.select(F.col("context").alias("pattern"), "of_kind"))
+        accepted = stored(edges.filter("seed is null").join(best, "context").groupBy("instance").agg(
+            F.max_by("of_kind", F.struct("confidence", "of_kind")).alias("accepted")))
+        if accepted.isEmpty():
+            return reduce(DataFrame.union, trusted)
+        edges = stored(edges.join(best, "context", "left_anti").join(accepted, "instance", "left").select(
+            "context", "instance", F.coalesce("seed", "accepted").alias("seed"), "n"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -155,8 +216,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), text_udf(find_in_texts, FOUND)(F.col("text")).alias("found"))
     found = stored(found.select("doc_id", "text_key", "found.*"))
     mentions = found.select("doc_id", "text_key", F.inline("mentions"))
-    trusted = trusted_patterns(mentions.select("context", "instance", "kind")).filter(F.col("confidence") >= MIN_CONFIDENCE)
-    best = stored(trusted.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("of_kind")))
+    best = trusted_patterns(mentions.select("context", "instance", "kind"))
     unknown = mentions.filter("kind is null").select("doc_id", "text_key", "start", "end", "context").distinct()
     more = unknown.join(best, unknown["context"] == best["pattern"]).groupBy(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(

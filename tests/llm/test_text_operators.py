@@ -202,6 +202,31 @@ def test_contexts_of_known_numbers_reveal_others(spark):
     assert [got[i]["text"] for i in range(21, 25)] == [*hidden[1:], None, ""]
 
 
+def test_whole_identifiers_of_unknown_format():
+    # Made-up numbers and addresses.
+    for whole in ["01 23 45 67 89", "12-34-56", "(020) 7946 0958", "555-0199", "jane(at)mail.example", "jane [at] mail [dot] example",
+                  "jane at mail dot example", "jane@localhost"]:
+        text = f"Reach me on {whole} or later"
+        assert [text[s:e] for s, e in pii.unknown_formats(text, [])] == [whole]
+    assert pii.unknown_formats("look at page 12 at 7, or @ noon", []) == []
+    text = "on 4711 10.0.0.1 12 34"
+    assert [text[s:e] for s, e in pii.unknown_formats(text, pii.known_formats(text))] == ["4711", "12 34"]
+
+
+def test_revealed_identifiers_reveal_further_contexts(spark):
+    # Made-up numbers.  Only numbers without a format stand behind the second and third wording.
+    texts = [f"Please reach me on +1 (202) 555-01{i:02d} soon" for i in range(60)]
+    texts += [f"Please reach me on 01 23 45 67 {i} soon" for i in range(10, 20)]
+    texts += [f"My desk extension: 01 23 45 67 {i} today" for i in range(10, 30)]
+    texts += [f"Or ask under 01 23 45 67 {i} today" for i in range(20, 31)]
+    texts += [f"Parcel number 01 23 45 {i} 67 came" for i in range(10, 20)]
+    got = by_id(pii.redact_documents(documents(spark, texts)))
+    assert all(got[i]["text"] == "Please reach me on [phone] soon" for i in range(70))
+    assert all(got[i]["text"] == "My desk extension: [phone] today" for i in range(70, 90))
+    assert all(got[i]["text"] == "Or ask under [phone] today" for i in range(90, 101))
+    assert [got[i]["text"] for i in range(101, 111)] == texts[101:]
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     # Made-up insults in made-up prose.
     toxic = [prose(i, 80) + [" you dreadful blockhead", " what a nitwit"][i % 2] + prose(i + 500, 20) for i in range(60)]

@@ -167,10 +167,11 @@ def connected(edges: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
 
-    Columns: doc_id, text_key, fingerprint (16 hex digits) and component_id, the smallest doc_id
-    that can be reached over links of at most MAX_BITS bits.  Texts without words share fingerprint
-    zero and so form one group.  Rows without a doc_id are grouped too, and a group of only such
-    rows has a null component_id.
+    Columns: doc_id, text_key, fingerprint (16 hex digits), root, which names the group, and
+    component_id, the smallest doc_id that can be reached over links of at most MAX_BITS bits.  Texts
+    without words share fingerprint zero and so form one group.  Rows without a doc_id are grouped
+    too, and a group of only such rows has a null component_id.  Groups share a component_id where
+    different texts share a doc_id.
     """
     prints = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), fingerprint_of(F.col("text"), shingle_words).alias("fp")))
     classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
@@ -180,9 +181,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     roots = connected(edges).withColumnRenamed("node", "fp")
     grouped = classes.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = stored(grouped.join(ids, "root").select("fp", "component_id"))
+    members = stored(grouped.join(ids, "root").select("fp", "root", "component_id"))
     return prints.join(members, "fp").select(
-        "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "root", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,8 +198,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     key, and of equal rows one.
     """
     groups = near_duplicate_groups(docs, shingle_words)
-    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
-    kept = groups.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row"))
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row"))
     kept = stored(kept.select(F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
     match = rows["id"].eqNullSafe(kept["id"]) & (rows["key"] == kept["key"])

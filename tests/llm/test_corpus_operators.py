@@ -84,6 +84,17 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_groups_stay_apart_when_documents_share_an_id(spark):
+    texts = [prose(1, 90), prose(2, 90), prose(1, 90), prose(2, 90)]
+    base = prose(1, 400)
+    near = [base, next(t for t in (base.replace("river", "lake", i) for i in range(1, 8)) if plain_fingerprint(t) != plain_fingerprint(base))]
+    assert (plain_fingerprint(near[0]) ^ plain_fingerprint(near[1])).bit_count() <= 3
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") >= 2, F.col("doc_id")).otherwise(0))
+    assert sorted(r["text"] for r in simhash_dedup.keep_one_per_group(docs).collect()) == sorted(texts[:2])
+    unnamed = documents(spark, near).withColumn("doc_id", F.lit(None).cast("long"))
+    assert simhash_dedup.keep_one_per_group(unnamed).count() == 1
+
+
 def test_keys_move_only_into_the_new_shard(spark):
     tree = shard_tree.shard_tree(16)
     df = spark.range(20_000).select("id", shard_tree.shard_of(F.col("id"), tree).alias("a"), shard_tree.shard_of(F.col("id"), shard_tree.with_new_shard(tree, 16)).alias("b"))

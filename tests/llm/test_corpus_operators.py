@@ -215,6 +215,15 @@ def test_running_total_follows_the_hash(spark):
     assert got == {h: (sum(m for j, g, m in rows if j == k and g <= h), sum(m for j, _, m in rows if j == k)) for k, h, _ in rows}
 
 
+def test_different_vectors_under_one_id_all_count(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [3.0, 1.0]), (1, [1.0, 4.0]), (2, [2.0, 2.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    lists = {}
+    for r in exact_topk.embedding_neighbours(spark, str(tmp_path), k=4, every=5, scale=1).orderBy("rank").collect():
+        lists.setdefault((r["query_id"], r["query_key"]), []).append((r["vec_id"], r["score"]))
+    assert sorted(lists.values()) == [[(1, 3), (2, 2), (1, 1), (0, 0)], [(1, 4), (2, 2), (1, 1), (0, 0)]]
+
+
 def test_top_k_equals_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(exact_topk, "QUERIES_PER_BLOCK", 7)
     monkeypatch.setattr(exact_topk, "CANDIDATES_PER_BLOCK", 30)

@@ -22,6 +22,8 @@ from simledger.llm.common import stored
 ANCHORS_PER_BLOCK = 8192
 CANDIDATES_PER_BLOCK = 4096
 CENTRES_AT_ONCE = 64
+# Fewer rows than this are not worth a node above them, and stand beside it.
+FEWEST_BELOW = 8
 # Angles that rounding cannot tell from zero; also added to every bound.
 ROUNDING = 1e-6
 NODES = "block long, place int, below int, reach double, vec_id long, key long, label long, vector array<long>"
@@ -68,8 +70,13 @@ def cover_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
                     if free[i]:
                         free[i] = False
                         covers &= free
-                        free &= ~covers
-                        place(outside[i], outside[covers], radius)
+                        if np.count_nonzero(covers) >= FEWEST_BELOW:
+                            free &= ~covers
+                            place(outside[i], outside[covers], radius)
+                        else:
+                            order.append(outside[i])
+                            below.append(0)
+                            reach.append(0.0)
                 outside = outside[free]
 
     if len(x):
@@ -93,7 +100,8 @@ class TreeSearch:
         self.ids, self.keys, self.labels = (nodes[c].to_numpy(np.int64) for c in ("vec_id", "key", "label"))
         self.below, self.reach = nodes["below"].to_numpy(np.int64), nodes["reach"].to_numpy() + ROUNDING
         self.vectors = as_table(list(nodes["vector"]), max(map(len, nodes["vector"]), default=0))
-        self.norm = math.sqrt(max((self.vectors.astype(np.float64) ** 2).sum(axis=1).max(initial=0.0), 1.0))
+        self.floats = self.vectors.astype(np.float64)
+        self.norm = math.sqrt(max((self.floats**2).sum(axis=1).max(initial=0.0), 1.0))
         self.least, self.most = self.labels.copy(), self.labels.copy()
         self.children: dict[int, np.ndarray] = {-1: np.zeros(min(len(nodes), 1), dtype=np.int64)}
         for p in np.flatnonzero(self.below)[::-1]:  # from the leaves up
@@ -105,50 +113,60 @@ class TreeSearch:
             self.children[p] = np.array(below)
             self.least[p] = min(self.labels[p], self.least[below].min())
             self.most[p] = max(self.labels[p], self.most[below].max())
-        self.tables: dict[int, np.ndarray] = {}
+        self.tables: dict[tuple[int, bool], np.ndarray] = {}
 
-    def start(self, anchor_id: int, key: int, label: int, vector: np.ndarray) -> None:
-        """Take up an anchor.  What is scored for one of its searches serves the next ones as well."""
-        self.anchor, self.label = as_table([vector], self.vectors.shape[1])[0], label
-        self.itself = (self.ids == anchor_id) & (self.keys == key)
+    def start(self, anchor: tuple[int, int, int], vector: np.ndarray, same_label: bool, low: float, high: float) -> None:
+        """Take up an anchor (id, key and label), for searches within scores from `low` to `high`.
+
+        What is scored for one of its searches serves the next ones as well.
+        """
         self.length = math.sqrt(float((np.asarray(vector, dtype=np.float64) ** 2).sum())) * self.norm or 1.0
+        self.exact = self.length < 1 << 52  # then no sum on the way to a score is too large for a float
+        self.anchor = as_table([vector], self.vectors.shape[1])[0]
+        self.label, self.same_label, self.low, self.high = anchor[2], same_label, low, high
+        self.itself = np.flatnonzero((self.ids == anchor[0]) & (self.keys == anchor[1]))
         self.scored: dict[int, tuple] = {}
 
     def scores_below(self, node: int) -> tuple[np.ndarray, ...]:
-        """The children of a node, their exact scores, and bounds for all that lies below each."""
+        """The children of a node that fit, in order, with their exact scores; and those with rows below, with bounds for these."""
         if node not in self.scored:
             children = self.children[node]
-            if node not in self.tables:
-                self.tables[node] = self.vectors[children]
-            scores = self.tables[node] @ self.anchor
-            angles = np.arccos(np.clip(scores / self.length, -1.0, 1.0))
+            if (node, self.exact) not in self.tables:
+                self.tables[node, self.exact] = (self.floats if self.exact else self.vectors)[children]
+            scores = self.tables[node, self.exact] @ self.anchor
+            fits = (scores >= self.low) & (scores <= self.high) & ((self.labels[children] == self.label) == self.same_label)
+            places, found = children[fits], scores[fits].astype(np.int64)
+            if len(self.itself):
+                other = ~np.isin(places, self.itself)
+                places, found = places[other], found[other]
+            order = np.lexsort((self.keys[places], self.ids[places], -found))
+
+            least, most = self.least[children], self.most[children]
+            may_hold = (least <= self.label) & (self.label <= most) if self.same_label else (least != self.label) | (most != self.label)
+            deeper = np.flatnonzero((self.below[children] > 0) & may_hold)
+            angles, reach = np.arccos(np.clip(scores[deeper] / self.length, -1.0, 1.0)), self.reach[children[deeper]]
             slack = self.length * 1e-9
-            highest = self.length * np.cos(np.maximum(angles - self.reach[children], 0.0)) + slack
-            lowest = self.length * np.cos(np.minimum(angles + self.reach[children], math.pi)) - slack
-            self.scored[node] = children, scores, highest, lowest
+            highest = self.length * np.cos(np.maximum(angles - reach, 0.0)) + slack
+            lowest = self.length * np.cos(np.minimum(angles + reach, math.pi)) - slack
+            self.scored[node] = places[order], -found[order], children[deeper], highest, lowest
         return self.scored[node]
 
-    def best(self, k: int, same_label: bool, low: float = -math.inf, high: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the k best candidates from `low` to `high`; equal scores go to smaller ids."""
-        places, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        open_nodes, least = [(-math.inf, -1)], low
+    def best(self, k: int, low: float, high: float) -> list[tuple[int, int, int]]:
+        """The k best candidates from `low` to `high`, as negated score, id and key; equal scores go to smaller ids."""
+        best, open_nodes, least = [], [(-math.inf, -1)], low
         while open_nodes and -open_nodes[0][0] >= least:
-            children, found, highest, lowest = self.scores_below(heapq.heappop(open_nodes)[1])
-            fits = (found >= least) & (found <= high) & ((self.labels[children] == self.label) == same_label) & ~self.itself[children]
-            if fits.any():
-                places, scores = np.append(places, children[fits]), np.append(scores, found[fits])
-                first = np.lexsort((self.keys[places], self.ids[places], -scores))[:k]
-                places, scores = places[first], scores[first]
-                if len(scores) == k:
-                    least = max(low, scores[-1])
-            only_one = self.least[children] == self.most[children]
-            if same_label:
-                may_hold = (self.least[children] <= self.label) & (self.label <= self.most[children])
-            else:
-                may_hold = ~(only_one & (self.least[children] == self.label))
-            for i in np.flatnonzero((self.below[children] > 0) & (highest >= least) & (lowest <= high) & may_hold):
-                heapq.heappush(open_nodes, (-min(highest[i], high), int(children[i])))
-        return places, scores
+            places, found, deeper, highest, lowest = self.scores_below(heapq.heappop(open_nodes)[1])
+            first = np.searchsorted(found, -high)
+            last = min(first + k, np.searchsorted(found, -least, side="right"))
+            if first < last:
+                at = places[first:last]
+                best = sorted(best + list(zip(found[first:last].tolist(), self.ids[at].tolist(), self.keys[at].tolist(), strict=True)))[:k]
+                if len(best) == k:
+                    least = max(low, -best[-1][0])
+            if len(deeper):
+                for i in np.flatnonzero((highest >= least) & (lowest <= high)).tolist():
+                    heapq.heappush(open_nodes, (-min(highest[i], high), int(deeper[i])))
+        return best
 
 
 def search_block(anchors: pd.DataFrame, nodes: pd.DataFrame, k: int, window: tuple[int, int] | None) -> pd.DataFrame:
@@ -158,17 +176,14 @@ def search_block(anchors: pd.DataFrame, nodes: pd.DataFrame, k: int, window: tup
     """
     tree, found = TreeSearch(nodes), []
     for a in anchors.itertuples():
-        tree.start(a.vec_id, a.key, a.label, a.vector)
-        for p in ({"vec_id": 0, "key": 0, "score": 0},) if window is None else a.positives:
-            if window is None:
-                places, scores = tree.best(k, True)
-            else:
-                places, scores = tree.best(k, False, -(-window[0] * p["score"] // 100), window[1] * p["score"] // 100)
-            if len(places):
-                found.append(pd.DataFrame({
-                    "anchor_id": a.vec_id, "anchor_key": a.key, "positive_id": p["vec_id"], "positive_key": p["key"],
-                    "positive_score": p["score"], "vec_id": tree.ids[places], "key": tree.keys[places], "score": scores}))
-    return pd.concat(found) if found else pd.DataFrame({c.split()[0]: [] for c in FOUND.split(", ")}, dtype="int64")
+        if window is None:
+            asked = [((0, 0, 0), -math.inf, math.inf)]
+        else:
+            asked = [((p["vec_id"], p["key"], p["score"]), -(-window[0] * p["score"] // 100), window[1] * p["score"] // 100) for p in a.positives]
+        tree.start((a.vec_id, a.key, a.label), a.vector, window is None, min(low for _, low, _ in asked), max(high for _, _, high in asked))
+        for positive, low, high in asked:
+            found += [(a.vec_id, a.key, *positive, i, key, -score) for score, i, key in tree.best(k, low, high)]
+    return pd.DataFrame(found, columns=[c.split()[0] for c in FOUND.split(", ")], dtype="int64")
 
 
 def hard_negatives(anchors: DataFrame, candidates: DataFrame, n_positives: int = 5, n_negatives: int = 3,

@@ -49,6 +49,12 @@ def test_equal_to_all_pairs_over_many_blocks(spark, monkeypatch):
     assert mined(spark, rows[::15], rows) == plain(rows[::15], rows)
 
 
+def test_scores_too_large_for_floats_are_exact(spark):
+    big = 1 << 30
+    rows = [(1, 0, [big, 1]), (2, 0, [big, 3]), (3, 0, [big, 2]), (4, 1, [big - (1 << 27), 1]), (5, 1, [big - (1 << 27), 3])]
+    assert mined(spark, rows, rows) == plain(rows, rows) != []
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, [3, 4]), (1, 0, [3, 4]), (2, 0, [3, 4]), (3, 1, [2, 3]), (4, 1, []), (5, 1, [0, 0]), (6, 0, [-3, -4]),
             (7, None, [3, 4]), (8, 1, None), (None, 1, [3, 4]), (9, 2, [2, 3, 50]), (10, 1, [-1, -2]), (11, 1, [1])]
@@ -83,6 +89,6 @@ def test_nodes_cover_the_rows_below_them_and_are_skipped():
 
     tree = hn.TreeSearch(pd.DataFrame({"place": range(len(order)), "below": below, "reach": reach, "vec_id": order, "key": 0,
                                        "label": 0, "vector": list(rows[order])}))
-    tree.start(int(order[5]), 0, 0, rows[order[5]])
-    tree.best(3, True)
-    assert sum(len(c[0]) for c in tree.scored.values()) < len(rows) / 2
+    tree.start((int(order[5]), 0, 0), rows[order[5]], True, -np.inf, np.inf)
+    tree.best(3, -np.inf, np.inf)
+    assert sum(len(tree.children[node]) for node in tree.scored) < len(rows) / 2

@@ -11,14 +11,16 @@ their places.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
-import re
 from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,29 +29,74 @@ from simledger.llm.shard_tree import number_slots
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# A worker remembers the ids of at most so many words, of at most so many characters each.
-MEMO_WORDS, MEMO_CHARACTERS = 300_000, 40
+# A worker remembers the ids of about twice as many words at most, of at most so many characters each.
+MEMORY_WORDS, MEMORY_CHARACTERS = 700_000, 40
+# A pattern for the parts of a text that are encoded by themselves.  None holds white space, and letters
+# stand apart from the full stops and commas after them.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 # ---------------------------------------------------------------- tokens
 
 
-def drops_spaces(form: dict) -> bool:
-    """Whether a tokenizer file splits texts into parts that never hold white space.
+def splits_latin_words(form: dict) -> bool:
+    """Whether a tokenizer file lowers letters, drops white space, and parts letters from what follows them."""
+    steps = (form.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    normalizers = (form.get("normalizer") or {}).get("normalizers") or []
+    return ([x["type"] for x in normalizers] == ["NFC", "Replace", "Lowercase"]
+            and normalizers[1]["pattern"] == {"Regex": r"\s+"} and normalizers[1]["content"] == " "
+            and steps[0].get("pattern") == {"Regex": WORD_PARTS} and steps[0]["behavior"] == "Removed" and steps[0]["invert"])
 
-    Texts may then be encoded word by word.
+
+class WordMemory:
+    """Token ids of words, for tokenizers that encode each word by itself and in lower case.
+
+    Two generations of words are held: a full one replaces the last, and words still in use move on.
     """
-    import regex
 
-    steps = form.get("pre_tokenizer") or {}
-    for step in steps.get("pretokenizers", [steps]):
-        if step.get("type") in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer"):
-            return True
-        if step.get("type") == "Split" and step["behavior"] == "Removed" and step["invert"]:
-            probe = " a  b' '.'s 1 2. \n\t"
-            found = regex.finditer(step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"]), probe)
-            return not any(re.search(r"\s", part.group()) for part in found)
-    return False
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], encode_letters: Callable[[list[str]], list[bytes]], special: list[str]):
+        self.encode, self.encode_letters, self.special = encode, encode_letters, special
+        self.ids, self.last = {}, {}
+
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Ids of words that the present generation lacks."""
+        found = list(map(self.last.get, words)) if self.last else [None] * len(words)
+        kinds = ([], self.encode_letters), ([], self.encode)
+        for i, ids in enumerate(found):
+            if ids is None:
+                # Letters up to U+024F have no marks to join and no lower case that depends on what is near.
+                kinds[not (words[i].isalpha() and words[i].islower() and max(words[i]) < "\u0250")][0].append(i)
+        for places, encode in kinds:
+            for i, ids in zip(places, encode([words[i] for i in places]), strict=True):
+                found[i] = ids
+        self.ids.update((word, ids) for word, ids in zip(words, found, strict=True) if len(word) <= MEMORY_CHARACTERS)
+        return found
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Looks each different word of the texts up once, and puts them together from numbered words."""
+        column = pa.array(texts, pa.large_string())
+        whole = functools.reduce(pc.or_, [pc.match_substring(column, x, ignore_case=True) for x in self.special], pa.array([False] * len(texts)))
+        column = pc.ascii_lower(pc.if_else(whole, "", pc.replace_substring(column, "\n", " ")))
+        split = pc.split_pattern(pc.replace_substring_regex(column, r"(\pL)([.,]+) ", r"\1 \2 "), " ")
+        numbered = split.flatten().dictionary_encode()
+        words, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        found = list(map(self.ids.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self.learn([words[i] for i in new]), strict=True):
+            found[i] = ids
+        if len(self.ids) > MEMORY_WORDS:
+            self.ids, self.last = {}, self.ids
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        size = sizes[number]
+        ends = np.cumsum(size)
+        places = np.repeat((np.cumsum(sizes) - sizes)[number] - ends + size, size) + np.arange(size.sum())
+        ids = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        cuts = (4 * np.concatenate([[0], ends]))[split.offsets.to_numpy()].tolist()
+        out = [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        for i in np.flatnonzero(whole):
+            (out[i],) = self.encode([texts[i]])
+        return out
 
 
 @functools.lru_cache(maxsize=2)
@@ -62,34 +109,21 @@ def encoder(content: bytes) -> Callable[[list[str]], list[bytes]]:
     model.no_truncation()
     model.no_padding()
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(texts: list[str], model: tokenizers.Tokenizer = model) -> list[bytes]:
         out = []
         for start in range(0, len(texts), 10_000):
-            some = model.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False)
-            out += [np.array(x.ids, dtype="<u4").tobytes() for x in some]
+            some = [x.ids for x in model.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False)]
+            ids = np.fromiter(itertools.chain.from_iterable(some), dtype="<u4").tobytes()
+            ends = list(itertools.accumulate(4 * len(x) for x in some))
+            out += [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
         return out
 
-    if not drops_spaces(json.loads(content)):
+    form = json.loads(content)
+    if not splits_latin_words(form):
         return encode
-    memo: dict[str, bytes] = {"": b""}
-
-    def encode_by_word(texts: list[str]) -> list[bytes]:
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
-            memo[""] = b""
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in memo]
-            ids = dict(zip(new, encode(new), strict=True))
-            memo.update((w, x) for w, x in ids.items() if len(w) <= MEMO_CHARACTERS)
-            if all(len(w) <= MEMO_CHARACTERS for w in new):
-                out.append(b"".join([memo[w] for w in words]))
-            else:
-                out.append(b"".join([memo[w] if w in memo else ids[w] for w in words]))
-        return out
-
-    return encode_by_word
+    letters = tokenizers.Tokenizer(model.model)  # a word of small letters needs no splitting and no other form
+    letters.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return WordMemory(encode, functools.partial(encode, model=letters), [x["content"] for x in form["added_tokens"]])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, text: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from simledger.llm import sequence_packing as sp
 
 WORD_FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
-TEXTS = [*ODD_TEXTS, "<|endoftext|> a<|startoftext|>b", "é ́e x y\x1cz 'S it's 12 3", prose(3, 9000), "中文" * 500, "w" * 41 + " " + "w" * 41]
+TEXTS = [*ODD_TEXTS, "<|ENDOFTEXT|> A.b. c). D., e.\n", "Σ. ΑΣ, İ. ǅ. ª. ß.", "<|endoftext|> a<|startoftext|>b", "é ́e x y\x1cz 'S it's 12 3", prose(3, 9000), "中文" * 500, "w" * 41 + " " + "w" * 41]
 
 
 def fewest(lengths, size):

@@ -77,7 +77,8 @@ class WordMemory:
         column = pa.array(texts, pa.large_string())
         whole = functools.reduce(pc.or_, [pc.match_substring(column, x, ignore_case=True) for x in self.special], pa.array([False] * len(texts)))
         column = pc.ascii_lower(pc.if_else(whole, "", pc.replace_substring(column, "\n", " ")))
-        split = pc.split_pattern(pc.replace_substring_regex(column, r"(\pL)([.,]+) ", r"\1 \2 "), " ")
+        # Stops after a letter are words of their own, but for the one letter whose small form ends in a mark.
+        split = pc.split_pattern(pc.replace_substring_regex(column, r"([^\PL\x{130}])([.,]+) ", r"\1 \2 "), " ")
         numbered = split.flatten().dictionary_encode()
         words, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
         found = list(map(self.ids.get, words))

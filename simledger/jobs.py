@@ -12,6 +12,7 @@ the parsed invoices several times plans them once and Spark can reuse their exch
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,14 @@ class Run:
             return invoices.itemise_vodafone(self.vodafone_pivot, snap)
         raise ValueError(f"unknown supplier {supplier!r}")
 
+    def makers(self, snapshot: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        """Each supplier's itemised report, to be planned when called.
+
+        What the suppliers share is derived here once, as the makers may be called from several threads.
+        """
+        _ = self.file_info, self.inventory, self.wl_lines
+        return {s: (lambda s=s: self.itemise(s, snapshot)) for s in config.SUPPLIERS}
+
     @cached_property
     def itemised(self) -> DataFrame:
         """Common columns of all five itemised reports, with a supplier column."""
@@ -184,7 +193,7 @@ def _report_run(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str |
 
 def _itemise(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None, supplier: str) -> DataFrame:
     items = _report_run(spark, tables_dir, as_of, store).itemise(supplier)
-    return backfill.write_itemised(items, _store(spark, store, "reports"), supplier)
+    return backfill.store_itemised(spark, _store(spark, store, "reports"), items, supplier)
 
 
 # ---------------------------------------------------------------- fleet
@@ -499,12 +508,13 @@ def monthly_cost_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = con
                          store: str | None = None) -> DataFrame:
     """Monthly cost summary per supplier by entity, product, state and tariff.
 
-    The itemised reports are stored first, then the summary made from them.
+    The itemised reports are stored first, then the summary made from them.  Months that `store` holds
+    as finished stay as they are.
     """
     r = _report_run(spark, tables_dir, as_of, store)
-    snapshot = r.materialized_snapshot
-    makers = {s: (lambda s=s: r.itemise(s, snapshot)) for s in config.SUPPLIERS}
-    return backfill.write_reports(spark, _store(spark, store, "reports"), makers)[1]
+    root = _store(spark, store, "reports")
+    backfill.write_reports(spark, root, r.makers(r.materialized_snapshot))
+    return backfill.read_summary(spark, root)
 
 
 def report_files(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
@@ -633,8 +643,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, as_of: AsOf = config.D
     r = _run(spark, tables_dir, as_of)
     backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
     stored = Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
-    makers = {s: (lambda s=s: stored.itemise(s)) for s in config.SUPPLIERS}
-    return backfill.report_backfill(spark, root, stored.landed_months, stored.spine, makers)
+    return backfill.report_backfill(spark, root, stored.landed_months, stored.spine, stored.makers(stored.snapshot))
 
 
 # ---------------------------------------------------------------- streams

@@ -12,8 +12,11 @@ from simledger.functions.calendar import month_label
 from simledger.functions.columns import currency_of, money_sum, row_total
 
 GROUP_KEYS = ["entity", "product", "state", "tariff"]
+AMOUNTS = ["rental", "sms", "data", "total"]
 SUMMARY_COLUMNS = ["entity", "supplier", "product", "state", "tariff", "count", "rental", "sms", "data", "total",
                    "month", "month_label", "currency"]
+SUMMARY_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'count' else 'date' if c == 'month' else config.MONEY if c in AMOUNTS else 'string'}"
+                           for c in SUMMARY_COLUMNS)
 COMMON = ["supplier", "month", "product_imei", "entity", "product", "state", "tariff", "rental", "data", "sms", "total"]
 
 

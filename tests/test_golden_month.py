@@ -98,7 +98,7 @@ def test_snapshot_and_summary_of_the_month(spark, tables, tmp_path):
     snapshot = backfill.read_snapshot(spark, store).filter("month = '2018-04-01'").collect()
     assert {(r["product_imei"], r["entity"], r["state"]) for r in snapshot} == SNAPSHOT and len(snapshot) == len(SNAPSHOT)
     # The line with an unknown number is itemised, though the summary leaves it out.
-    items = spark.read.parquet(backfill.itemised_path(store, "WL"))
+    items = jobs.itemise_wl(spark, tables, AS_OF, store)
     assert {(r["ctn"], r["tariff"]) for r in items.collect()} == {("101", "T1"), ("447", "INACTIVE"), ("999", None)}
     (short,) = [r for r in jobs.summary_reconciliation(spark, tables, AS_OF).collect() if r["dropped_rows"]]
     assert (short["supplier"], short["itemised_total"], short["summary_total"], short["dropped_total"]) == (

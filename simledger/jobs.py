@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from simledger import config, session
 from simledger.functions import calendar
 from simledger.operators import owners
-from simledger.plans import backfill, catalog, changes, checks, filing, fleet, invoices, reports, sims
+from simledger.plans import backfill, catalog, changes, checks, corrections, filing, fleet, invoices, reports, sims
 from simledger.sources import invoices as invoice_files
+from simledger.sources.line_files import read_numbered_lines
+from simledger.sources.store import MonthStore, exists
 from simledger.sources.tables import Tables
 
 AsOf = dt.date | str
@@ -33,7 +35,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, tables_dir: str | None, as_of: AsOf = config.DEFAULT_AS_OF,
                  snapshot: DataFrame | None = None, frames: dict[str, DataFrame] | None = None,
-                 first: dt.date = config.FIRST_MONTH):
+                 first: dt.date = config.FIRST_MONTH, invoice_files: str | None = None):
         session.apply_conf(spark)
         self.spark = spark
         self.t = Tables(spark, tables_dir, frames)
@@ -41,6 +43,7 @@ class Run:
         self.first = first
         self.last = calendar.last_closed_month(self.as_of)
         self._snapshot = snapshot
+        self._invoice_files = invoice_files
 
     # calendar and fleet
     @cached_property
@@ -102,7 +105,11 @@ class Run:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.t.invoice_lines
+        """Lines of all landed invoices: those of the table, and of files that it does not have."""
+        if self._invoice_files is None:
+            return self.t.invoice_lines
+        files = read_numbered_lines(self.spark, self._invoice_files)
+        return self.t.invoice_lines.unionByName(files.join(self.t.invoice_lines.select("file_path").distinct(), "file_path", "left_anti"))
 
     @cached_property
     def file_info(self) -> DataFrame:
@@ -173,26 +180,27 @@ class Run:
         return catalog.normalised_catalog(self.t.invoice_catalog)
 
 
-def _run(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> Run:
-    return Run(spark, tables_dir, as_of)
+def _run(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF, invoice_files: str | None = None) -> Run:
+    return Run(spark, tables_dir, as_of, invoice_files=invoice_files)
 
 
 def _store(spark: SparkSession, store: str | None, name: str) -> str:
     return store.rstrip("/") if store else session.run_dir(spark, name)
 
 
-def _report_run(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None) -> Run:
+def _report_run(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None, invoice_files: str | None = None) -> Run:
     """A run that takes month-end snapshots from `store`, where missing months are built first."""
-    r = _run(spark, tables_dir, as_of)
+    r = _run(spark, tables_dir, as_of, invoice_files)
     if store is None:
         return r
     root = store.rstrip("/")
     backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
-    return Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
+    return Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root), invoice_files=invoice_files)
 
 
-def _itemise(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None, supplier: str) -> DataFrame:
-    items = _report_run(spark, tables_dir, as_of, store).itemise(supplier)
+def _itemise(spark: SparkSession, tables_dir: str, as_of: AsOf, store: str | None, supplier: str,
+             invoice_files: str | None = None) -> DataFrame:
+    items = _report_run(spark, tables_dir, as_of, store, invoice_files).itemise(supplier)
     return backfill.store_itemised(spark, _store(spark, store, "reports"), items, supplier)
 
 
@@ -346,6 +354,15 @@ def landed_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).landed
 
 
+def invoice_file_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Numbered lines of all invoice files below `folder`, filed by `invoice_filing` or put there by hand.
+
+    Report jobs given the same folder as `invoice_files` read these lines themselves.
+    """
+    session.apply_conf(spark)
+    return read_numbered_lines(spark, folder, store)
+
+
 def parse_wl_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed WL and Intelligent invoice lines."""
     return _run(spark, tables_dir).wl_lines.drop("file_rank")
@@ -472,46 +489,46 @@ def invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def itemise_wl(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-               store: str | None = None) -> DataFrame:
+               store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Itemised WL report, stored with one partition per month."""
-    return _itemise(spark, tables_dir, as_of, store, "WL")
+    return _itemise(spark, tables_dir, as_of, store, "WL", invoice_files)
 
 
 def itemise_intelligent(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                        store: str | None = None) -> DataFrame:
+                        store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Itemised Intelligent report, stored with one partition per month."""
-    return _itemise(spark, tables_dir, as_of, store, "Intelligent")
+    return _itemise(spark, tables_dir, as_of, store, "Intelligent", invoice_files)
 
 
 def itemise_aeris(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                  store: str | None = None) -> DataFrame:
+                  store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Itemised Aeris report, stored with one partition per month."""
-    return _itemise(spark, tables_dir, as_of, store, "Aeris")
+    return _itemise(spark, tables_dir, as_of, store, "Aeris", invoice_files)
 
 
 def itemise_eseye(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                  store: str | None = None) -> DataFrame:
+                  store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Itemised Eseye report, stored with one partition per month."""
-    return _itemise(spark, tables_dir, as_of, store, "Eseye")
+    return _itemise(spark, tables_dir, as_of, store, "Eseye", invoice_files)
 
 
 def itemise_vodafone(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                     store: str | None = None) -> DataFrame:
+                     store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Itemised Vodafone report, stored with one partition per month."""
-    return _itemise(spark, tables_dir, as_of, store, "Vodafone")
+    return _itemise(spark, tables_dir, as_of, store, "Vodafone", invoice_files)
 
 
 # ---------------------------------------------------------------- reports
 
 
 def monthly_cost_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                         store: str | None = None) -> DataFrame:
+                         store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Monthly cost summary per supplier by entity, product, state and tariff.
 
     The itemised reports are stored first, then the summary made from them.  Months that `store` holds
     as finished stay as they are.
     """
-    r = _report_run(spark, tables_dir, as_of, store)
+    r = _report_run(spark, tables_dir, as_of, store, invoice_files)
     root = _store(spark, store, "reports")
     backfill.write_reports(spark, root, r.makers(r.materialized_snapshot))
     return backfill.read_summary(spark, root)
@@ -521,12 +538,15 @@ def report_files(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFA
                  store: str | None = None) -> DataFrame:
     """Every month's itemised reports, summaries and snapshot as named CSV files, for people and BI tools.
 
-    A file that `store` already holds is never replaced; the job then fails.
+    Only files that `store` does not hold yet are written and returned, so a run a month later adds that
+    month's files, and one after a stop those that are missing.
     """
     r = _run(spark, tables_dir, as_of)
-    snapshot = r.materialized_snapshot
+    root = _store(spark, store, "report-files")
+    missing = filing.missing_report_files(spark, r.landed_months, r.spine, root)
+    snapshot = r.materialized_snapshot if missing else spark.createDataFrame([], backfill.SNAPSHOT_SCHEMA)
     itemised = {s: r.itemise(s, snapshot) for s in config.SUPPLIERS}
-    return filing.report_files(itemised, r.summary, snapshot, r.landed_months, r.spine, _store(spark, store, "report-files"))
+    return filing.report_files(itemised, reports.cost_summary(reports.stacked(itemised)), snapshot, missing, root)
 
 
 def tariff_month_costs(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
@@ -637,13 +657,48 @@ def pending_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = config.D
 
 
 def report_backfill(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
-                    store: str | None = None) -> DataFrame:
+                    store: str | None = None, invoice_files: str | None = None) -> DataFrame:
     """Produce every missing itemised and summary report; a second run writes nothing."""
     root = _store(spark, store, "reports")
+    r = _report_run(spark, tables_dir, as_of, root, invoice_files)
+    return backfill.report_backfill(spark, root, r.landed_months, r.spine, r.makers(r.snapshot))
+
+
+def report_corrections(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF,
+                       store: str | None = None) -> DataFrame:
+    """Redo finished reports of which an invoice file landed afterwards; a second run redoes nothing.
+
+    The table finished_reports and `store` say what is finished.  Other reports stay as they are.
+    """
+    root = _store(spark, store, "reports")
     r = _run(spark, tables_dir, as_of)
-    backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
-    stored = Run(spark, tables_dir, as_of, snapshot=backfill.read_snapshot(spark, root))
-    return backfill.report_backfill(spark, root, stored.landed_months, stored.spine, stored.makers(stored.snapshot))
+    finished = corrections.last_finish(r.t.finished_reports, MonthStore(spark, root))
+
+    def makers() -> dict[str, Callable[[], DataFrame]]:
+        backfill.snapshot_backfill(spark, root, r.spine, r.build_snapshot)
+        return r.makers(backfill.read_snapshot(spark, root))
+
+    return corrections.correct_reports(spark, root, corrections.outdated_reports(finished, r.t.invoice_landings, r.spine), makers)
+
+
+def monthly_run(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The whole monthly job: file fetched invoices, read them back, and finish every report still missing.
+
+    Months of the table stored_snapshots are used as stored; other closed months are built and stored.
+    Reports in the table finished_reports, or finished in `store`, stay as they are.  Returns the summary
+    rows that this run wrote, and none on a second run.
+    """
+    root = _store(spark, store, "monthly-run")
+    files = f"{root}/invoice-files"
+    invoice_filing(spark, tables_dir, files)
+    r = _run(spark, tables_dir, as_of, files if exists(spark, files) else None)
+    given = r.t.stored_snapshots
+    own = r.spine.join(given.select("month").distinct(), "month", "left_anti")
+    backfill.snapshot_backfill(spark, root, own, r.build_snapshot)
+    built = backfill.read_snapshot(spark, root).join(own.select("month"), "month", "left_semi")
+    snapshot = given.select(*built.columns).unionByName(built)
+    done = backfill.report_backfill(spark, root, r.landed_months, r.spine, r.makers(snapshot), r.t.finished_reports)
+    return backfill.read_summary(spark, root).join(done, ["supplier", "month"], "left_semi").select(*reports.SUMMARY_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams

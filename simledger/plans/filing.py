@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from simledger import config
 from simledger.functions.calendar import month_labels
 from simledger.plans import reports
 from simledger.schemas import INVOICE_ELEMENT
@@ -71,35 +72,45 @@ def report_path(kind: str, month: Column, supplier: str | None = None) -> Column
     return F.concat(F.lit("product_entity_state/"), label["short"], F.lit("_product_entity_state.csv"))
 
 
-def report_files(itemised: Mapping[str, DataFrame], summary: DataFrame, snapshot: DataFrame,
-                 landed_months: DataFrame, spine: DataFrame, root: str) -> DataFrame:
-    """Write one CSV file per report and month below `root`; return the files with their record counts.
+def missing_report_files(spark: SparkSession, landed_months: DataFrame, spine: DataFrame, root: str) -> list[Row]:
+    """Reports that `root` has no file for: path, kind, supplier and month.
 
-    Every closed month gets a snapshot file, and every supplier with an invoice for it an itemised
-    and a summary file, also when the report is empty.  Summaries are sorted by their group keys and
+    Every closed month has a snapshot file, and every supplier with an invoice for it an itemised and a
+    summary file.
+    """
+    landed = landed_months.join(spine.select("month"), "month", "left_semi").distinct()
+    names = [spine.select(report_path("snapshot", F.col("month")).alias("path"), F.lit("snapshot").alias("kind"),
+                          F.lit(None).cast("string").alias("supplier"), "month")]
+    for supplier in config.SUPPLIERS:
+        months = landed.filter(F.col("supplier") == supplier)
+        names += [months.select(report_path(kind, F.col("month"), supplier).alias("path"), F.lit(kind).alias("kind"), "supplier", "month")
+                  for kind in ("itemised", "summary")]
+    there = named_files.files_below(spark, root)
+    return [r for r in reduce(DataFrame.unionByName, names).collect() if r["path"] not in there]
+
+
+def report_files(itemised: Mapping[str, DataFrame], summary: DataFrame, snapshot: DataFrame, missing: list[Row], root: str) -> DataFrame:
+    """Write a CSV file for each missing report below `root`; return the files written with their record counts.
+
+    An empty report gives a file with only its header.  Summaries are sorted by their group keys and
     snapshots by device.
     """
     spark = summary.sparkSession
-    landed = landed_months.join(spine.select("month"), "month", "left_semi")
-    wanted = [("snapshot", None, snapshot, spine, ["product_imei"])]
-    for supplier, items in itemised.items():
-        months = landed.filter(F.col("supplier") == supplier)
-        wanted.append(("itemised", supplier, items, months, []))
-        wanted.append(("summary", supplier, summary.filter(F.col("supplier") == supplier), months, reports.GROUP_KEYS))
-    names, lines = [], []
-    for kind, supplier, rows, months, keys in wanted:
-        path = report_path(kind, F.col("month"), supplier).alias("path")
-        name = months.select(path, F.lit(kind).alias("kind"), F.lit(supplier).cast("string").alias("supplier"), "month")
-        names.append(name)
+    files = spark.createDataFrame([tuple(r) for r in missing], "path string, kind string, supplier string, month date")
+    lines = []
+    for kind, supplier in sorted({(r["kind"], r["supplier"] or "") for r in missing}):
+        rows, keys = {"snapshot": (snapshot, ["product_imei"]), "itemised": (itemised.get(supplier), []),
+                      "summary": (summary.filter(F.col("supplier") == supplier), reports.GROUP_KEYS)}[kind]
+        months = [r["month"] for r in missing if (r["kind"], r["supplier"] or "") == (kind, supplier)]
         no_keys = F.array().cast("array<string>")
-        lines.append(name.select("path", F.lit(0).alias("part"), no_keys.alias("keys"), F.lit(",".join(rows.columns)).alias("line")))
-        lines.append(rows.join(months.select("month"), "month", "left_semi").select(
-            path, F.lit(1).alias("part"), (F.array(*keys) if keys else no_keys).alias("keys"),
+        names = files.filter((F.col("kind") == kind) & F.col("month").isin(months) & (F.coalesce("supplier", F.lit("")) == supplier))
+        lines.append(names.select("path", F.lit(0).alias("part"), no_keys.alias("keys"), F.lit(",".join(rows.columns)).alias("line")))
+        lines.append(rows.filter(F.col("month").isin(months)).select(
+            report_path(kind, F.col("month"), supplier).alias("path"), F.lit(1).alias("part"), (F.array(*keys) if keys else no_keys).alias("keys"),
             named_files.csv_record(*rows.columns).alias("line")))
-    paths = named_files.write_named_files(reduce(DataFrame.unionByName, lines), root, ["part", "keys"])
-    files = reduce(DataFrame.unionByName, names)
-    if not paths:
+    if not lines:
         return files.withColumn("rows", F.lit(0).cast("bigint"))
+    paths = named_files.write_named_files(reduce(DataFrame.unionByName, lines), root, ["part", "keys"])
     back = spark.read.schema("first string").options(**named_files.READ).csv([f"{root}/{p}" for p in paths])
     counts = back.groupBy(F.url_decode("_metadata.file_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     return files.withColumn("name", F.element_at(F.split("path", "/"), -1)).join(counts, "name", "left").select(

@@ -51,6 +51,8 @@ INVOICE_BODIES = _struct(
 STORED_SNAPSHOTS = _struct(
     ("month", DateType()), ("product_imei", S), ("entity", S), ("sim", S), ("imsi", S), ("iccid", S), ("product", S), ("state", S)
 )
+INVOICE_LANDINGS = _struct(("landing_id", L), ("file_path", S), ("landed_at", TS))
+FINISHED_REPORTS = _struct(("report_id", L), ("supplier", S), ("month", DateType()), ("finished_at", TS))
 
 TABLES: dict[str, StructType] = {
     "devices": DEVICES,
@@ -67,4 +69,6 @@ TABLES: dict[str, StructType] = {
     "invoice_lines": INVOICE_LINES,
     "invoice_bodies": INVOICE_BODIES,
     "stored_snapshots": STORED_SNAPSHOTS,
+    "invoice_landings": INVOICE_LANDINGS,
+    "finished_reports": FINISHED_REPORTS,
 }

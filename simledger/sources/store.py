@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-COMMITS = "table string, supplier string, month date, version string, rows bigint, at timestamp, number bigint"
+COMMITS = "table string, supplier string, month date, version string, rows bigint, at timestamp_ntz, number bigint"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -91,7 +91,7 @@ class MonthStore:
         number = (self.commits.agg(F.max("number").alias("n")).first()["n"] or 0) + 1
         rows = [(*astuple(m)[:5], m.at, number) for m in months]
         if rows:
-            frame = self.spark.createDataFrame(rows, COMMITS).withColumn("at", F.coalesce("at", F.current_timestamp()))
+            frame = self.spark.createDataFrame(rows, COMMITS).withColumn("at", F.coalesce("at", F.localtimestamp()))
             # A single file, which is moved into place whole.
             frame.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 

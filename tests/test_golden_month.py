@@ -9,15 +9,22 @@ import pytest
 
 from simledger import jobs, schemas
 from simledger.plans import backfill
+from simledger.sources.store import MonthStore
 
 APRIL = dt.date(2018, 4, 1)
+MAY = dt.date(2018, 5, 1)
 AS_OF = "2018-05-15"
+A_MONTH_LATER = "2018-06-15"
 
 
 def day(month, number=1):
     return dt.datetime(2018, month, number)
 
 
+def invoice(supplier, part=""):
+    return f"invoices/{supplier}/csv/201804_invoice_{supplier}{part}.csv"
+
+
 ENTITIES = ["North", "South", "Unknown Entity", "Cellforge Recycling", "Sunline Energy All"]
 NORTH, SOUTH, UNKNOWN, RECYCLING, GROUP = range(1, 6)
 LINKS = [("001", NORTH, day(1), None), ("001", UNKNOWN, day(3), None), ("002", NORTH, day(1), None), ("002", SOUTH, day(2), None),
@@ -81,6 +88,11 @@ def tables(spark, tmp_path_factory):
             (2, "WL", "I-2", day(6), [("447",) + (None,) * 8]),
             (1, "WL", "I-2", day(6), [(' 0,"7"\n', "1.0", "", None, "0", "0", "0", "0", "1.0"), None, ("447",) + ("2",) * 8]),
             (3, "WL", "I-1", day(6), [("1",) * 9]), (4, "WL", "I-3", day(6), [("1",) * 9]), (5, "Intelligent", "I-5", day(6), None)],
+        "finished_reports": [(1, "WL", APRIL, day(5, 4)), (2, "WL", APRIL, day(5, 5)), (3, "Aeris", APRIL, day(5, 5)), (4, "Eseye", MAY, day(5, 5))],
+        "invoice_landings": [
+            (1, invoice("WL"), day(5, 2)), (2, invoice("WL"), day(5, 9)), (3, invoice("WL", "-02"), day(5, 7)), (4, invoice("Aeris"), day(5, 5)),
+            (5, invoice("Vodafone"), day(5, 9)), (6, "invoices/Eseye/csv/201805_invoice_Eseye.csv", day(5, 9)), (7, "notes.txt", day(5, 9))],
+        "stored_snapshots": [(APRIL, "gone", "West", "Vodafone", "105", "905", "Home", "Active")],
     }
     folder = str(tmp_path_factory.mktemp("tables"))
     for name, content in rows.items():
@@ -129,3 +141,56 @@ def test_reports_are_exported_under_their_names(spark, tables, tmp_path):
     assert len(got) == 52 + 5 + 5 == len(list(tmp_path.rglob("*.csv")))
     text = (tmp_path / "product_entity_state/18-Apr_product_entity_state.csv").read_text().splitlines()
     assert text[0].startswith("month,product_imei") and [line.split(",")[1] for line in text[1:]] == ["001", "002", "003", "004", "005"]
+
+
+def test_exports_add_only_missing_files(spark, tables, tmp_path):
+    jobs.report_files(spark, tables, AS_OF, str(tmp_path))
+    held = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.csv")}
+    # As if the first run had stopped before its last file.
+    lost = tmp_path / "summaries/WL/2018-04 (Apr) - WL - Summary Report.csv"
+    text = lost.read_text()
+    del held[lost]
+    lost.unlink()
+    got = [(r["kind"], r["month"], r["rows"]) for r in jobs.report_files(spark, tables, A_MONTH_LATER, str(tmp_path)).collect()]
+    assert sorted(got) == [("snapshot", MAY, 6), ("summary", APRIL, 2)] and lost.read_text() == text
+    assert all(f.stat().st_mtime_ns == at for f, at in held.items())
+    assert jobs.report_files(spark, tables, A_MONTH_LATER, str(tmp_path)).collect() == []
+
+
+def test_filed_invoices_reach_the_reports(spark, tables, tmp_path):
+    jobs.invoice_filing(spark, tables, str(tmp_path / "files"))
+    items = jobs.itemise_wl(spark, tables, A_MONTH_LATER, invoice_files=str(tmp_path / "files"))
+    got = {(r["month"], r["line_no"], r["ctn"], r["total"]) for r in items.collect()}
+    # The record before these has a line break in a field, and so is two lines that do not parse.
+    assert {x for x in got if x[0] == MAY} == {(MAY, 4, "447", Decimal(2)), (MAY, 5, "447", None)} and len(got) == 5
+
+
+def test_late_invoices_are_reported_again(spark, tables, tmp_path, monkeypatch):
+    store = str(tmp_path)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        # After the itemised report is written and before its summary is.
+        m.setattr(backfill.reports, "cost_summary", stop)
+        jobs.report_corrections(spark, tables, AS_OF, store)
+    assert MonthStore(spark, store).held("itemised/WL") == []
+    (got,) = [tuple(r) for r in jobs.report_corrections(spark, tables, AS_OF, store).collect()]
+    assert got == ("WL", APRIL, day(5, 5), day(5, 9), 2, 3, 2, Decimal("5.4"))
+    assert jobs.report_corrections(spark, tables, AS_OF, store).collect() == []
+    assert {r["supplier"] for r in backfill.read_summary(spark, store).collect()} == {"WL"}
+
+
+def test_monthly_run_finishes_what_is_missing(spark, tables, tmp_path):
+    store = str(tmp_path)
+    got = {(r["supplier"], r["month"], r["entity"], r["state"], r["total"]) for r in jobs.monthly_run(spark, tables, A_MONTH_LATER, store).collect()}
+    april = {(supplier, entity, state, total) for supplier, month, entity, state, total in got if month == APRIL}
+    # Its stored snapshot holds one device, which the register has lost since.
+    assert april == {("Intelligent", SPARE[0], SPARE[2], Decimal(3)), ("Eseye", SPARE[0], SPARE[2], Decimal("0.7")),
+                     ("Eseye", SPARE[0], SPARE[2], Decimal("1.65")), ("Vodafone", "West", "Active", Decimal("1.85")), ("Vodafone", GONE[0], GONE[2], 0)}
+    # The fetched invoice of May was filed and read back.
+    assert {x for x in got if x[1] == MAY} == {("WL", MAY, "South", GONE[2], Decimal(2))}
+    done = {(s, m) for s, m in backfill.finished(MonthStore(spark, store))}
+    assert done == {("Intelligent", APRIL), ("Eseye", APRIL), ("Vodafone", APRIL), ("WL", MAY), ("Intelligent", MAY)}
+    assert jobs.monthly_run(spark, tables, A_MONTH_LATER, store).collect() == []

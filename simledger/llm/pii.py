@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import accumulate
 
@@ -47,6 +47,8 @@ ROUNDS = 3
 # A pattern needs this many different seeds, and this confidence, to mark other identifiers.
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
+# Shorter numbers, such as years, prices and ports, are written alike whatever they mean.
+FORM_DIGITS = 7
 
 FOUND = ("spans array<struct<start:int,kind:int,end:int>>, "
          "mentions array<struct<start:int,end:int,context:string,instance:string,kind:int>>")
@@ -160,25 +162,39 @@ def find_in_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                             "mentions": [[dict(zip(mentions, x, strict=True)) for x in b] for _, b in found]})
 
 
+def written_form(instance: Column) -> Column:
+    """How an identifier is written, its digits as 0 and its letters as a; null if it has too few digits to tell it by its form."""
+    form = F.regexp_replace(F.regexp_replace(instance, "[0-9]", "0"), r"\p{L}", "a")
+    return F.when(F.regexp_count(form, F.lit("0")) >= FORM_DIGITS, form)
+
+
 def scored_patterns(edges: DataFrame) -> DataFrame:
     """Contexts with enough seeds: columns context, kind and confidence.
 
     `edges` has context, instance, seed (its kind, null where unknown) and n, the instances of the
-    context.  In each round, a pattern's confidence is the mean score of the instances it extracts,
-    counting one more that scores zero, and an unknown instance scores as the chance that at least
-    one of its patterns is right.
+    context.  A pattern's confidence is the mean score of the instances it extracts, counting one more
+    that scores zero.  A seed scores 1.  An unknown instance scores as the chance that its other patterns
+    or its written form are right, so no pattern speaks for itself: other patterns count once they are
+    more likely right than wrong, and a form by its share of the pattern's seeds.  Scores and confidences
+    are worked out in rounds.
     """
-    seeds = edges.filter("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count("*").alias("n_seeds"), F.first("n").alias("n"))
+    forms = edges.filter("seed is not null").groupBy("context", F.col("seed").alias("kind"), written_form(F.col("instance")).alias("form")).agg(
+        F.count("*").alias("n_form"), F.first("n").alias("n"))
+    forms = stored(forms)
+    seeds = forms.groupBy("context", "kind").agg(F.sum("n_form").alias("n_seeds"), F.first("n").alias("n"))
     seeds = stored(seeds.filter(F.col("n_seeds") >= MIN_SEEDS))
-    unknown = stored(edges.filter("seed is null").join(seeds.select("context", "kind"), "context").select("context", "kind", "instance"))
+    unknown = edges.filter("seed is null").join(seeds.select("context", "kind", "n_seeds"), "context").withColumn("form", written_form(F.col("instance")))
+    unknown = stored(unknown.join(forms.select("context", "kind", "form", "n_form"), ["context", "kind", "form"], "left").select(
+        "context", "kind", "instance", F.coalesce(1 - F.col("n_form") / F.col("n_seeds"), F.lit(1.0)).alias("other_form")))
     patterns = seeds.withColumn("confidence", F.col("n_seeds") / (F.col("n") + 1))
     if unknown.isEmpty():
         return patterns.select("context", "kind", "confidence")
     for _ in range(ROUNDS):
-        miss = F.log(1 - F.least("confidence", F.lit(0.999)))
-        scores = unknown.join(patterns.select("context", "kind", "confidence"), ["context", "kind"]).groupBy("instance", "kind").agg(
-            (1 - F.exp(F.sum(miss))).alias("score"))
-        extra = unknown.join(scores, ["instance", "kind"]).groupBy("context", "kind").agg(F.sum("score").alias("extra"))
+        miss = F.when(F.col("confidence") > 0.5, F.log(1 - F.least("confidence", F.lit(0.999)))).otherwise(0.0)
+        votes = unknown.join(patterns.select("context", "kind", miss.alias("miss")), ["context", "kind"])
+        heard = votes.groupBy("instance", "kind").agg(F.sum("miss").alias("misses"))
+        extra = votes.join(heard, ["instance", "kind"]).groupBy("context", "kind").agg(
+            F.sum(1 - F.col("other_form") * F.exp(F.least(F.col("misses") - F.col("miss"), F.lit(0.0)))).alias("extra"))
         patterns = stored(seeds.join(extra, ["context", "kind"], "left").withColumn(
             "confidence", (F.col("n_seeds") + F.coalesce("extra", F.lit(0.0))) / (F.col("n") + 1)))
     return patterns.select("context", "kind", "confidence")
@@ -240,18 +256,18 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
+def blanked(text: str, spans: Iterable[Mapping[str, int]]) -> str:
     """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"[{KINDS[span['kind']]}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        apart = F.concat(state["out"], between, F.get(names, span["kind"]))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], apart).otherwise(state["out"]).alias("out"))
 
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+def blank_texts(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else blanked(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
@@ -261,6 +277,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     found = stored(found)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_key(F.col("text")).alias("text_key"))
     joined = rows.join(found, rows["doc_id"].eqNullSafe(found["id"]) & (rows["text_key"] == found["key"]), "left")
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redacted(F.col("doc.text"), F.col("spans")))
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
+        text_udf(blank_texts, "string")(F.when(F.col("spans").isNotNull(), F.col("doc.text")), "spans"))
     changed = {"text": text, "n_chars": F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length(text).cast("long"))}
     return joined.select(*[changed[c].alias(c) if c in changed else F.col("doc").getField(c).alias(c) for c in docs.columns])

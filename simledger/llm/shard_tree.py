@@ -32,10 +32,15 @@ class Node:
         return math.fsum(c.weight for c in self.children) if self.children else self.own_weight
 
 
-def shard_tree(n_shards: int, racks_per_region: int = 2, shards_per_rack: int = 4) -> Node:
-    """A tree of equal shards: full regions first, and each shard left over as a region of its own."""
+def shard_tree(n_shards: int, racks_per_region: int = 2, shards_per_rack: int = 4, built_with: int | None = None) -> Node:
+    """A tree of equal shards: full regions first, and each shard left over as a region of its own.
+
+    `built_with` is the number of shards that a store had at first, and defaults to `n_shards`.  Shards
+    added since are regions of their own.  As long as it stays the same, one more shard takes keys only
+    into itself, whatever the count.
+    """
     per_region = racks_per_region * shards_per_rack
-    full = n_shards // per_region
+    full = min(n_shards, built_with or n_shards) // per_region
     regions = []
     for r in range(full):
         racks = []

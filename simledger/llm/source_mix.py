@@ -171,11 +171,13 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix(docs).select("doc.doc_id", "size", "source_size", "target", "taken", "shards")
 
 
-def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, shard: str | None = None) -> DataFrame:
     """The mixed corpus: a row for each time a document is drawn, with its own columns.
 
-    A shard's blocks are written block by block, with their documents shuffled.
+    Rows come shard by shard, each in random order.  `shard` names a column for the shard's number, by
+    which the corpus can be written in partitions, so that each shard can be read alone.
     """
     drawn = mix(docs, n_shards=n_shards, seed=seed).select("doc", "block", "pick", F.posexplode("shards").alias("draw", "shard"))
     order = F.xxhash64("pick", "draw", F.lit(seed))
-    return drawn.repartition("shard", "block").sortWithinPartitions("shard", order).select("doc.*")
+    number = [F.col("shard").alias(shard)] if shard else []
+    return drawn.repartition("shard", "block").sortWithinPartitions("shard", order).select("doc.*", *number)

@@ -11,6 +11,7 @@ import functools
 import hashlib
 import json
 import os
+from collections import ChainMap
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,8 +23,8 @@ from simledger.llm.common import bound_batches, read_table, stored
 from simledger.sources.store import read_or_empty
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
-# Pieces of text whose counts a worker remembers; it forgets all of them beyond this number.
-MEMO_SIZE = 500_000
+# A worker remembers the counts of so many words of at most so many characters, and forgets them all beyond that.
+MEMO_SIZE, MEMO_CHARACTERS = 500_000, 64
 
 
 def count_whole(encode: Callable[[list[str]], list[int]], texts: list[str]) -> list[int]:
@@ -58,9 +59,11 @@ def count_by_word(encode: Callable[[list[str]], list[int]], special: list[str])
                 head, *rest = text.split(" ")
                 split[i] = [head, *[" " + word for word in rest]]
         new = list({word for words in split.values() for word in words if word not in memo})
-        memo.update(zip(new, count_whole(encode, new), strict=True))
+        fresh = dict(zip(new, count_whole(encode, new), strict=True))
+        memo.update((word, n) for word, n in fresh.items() if len(word) <= MEMO_CHARACTERS)
+        known = memo if all(len(word) <= MEMO_CHARACTERS for word in new) else ChainMap(memo, fresh)
         counts = dict(zip(whole, count_whole(encode, [texts[i] for i in whole]), strict=True))
-        return [counts[i] if i in counts else sum(map(memo.__getitem__, split[i])) for i in range(len(texts))]
+        return [counts[i] if i in counts else sum(map(known.__getitem__, split[i])) for i in range(len(texts))]
 
     return count
 
@@ -118,8 +121,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, text: str
     content_of = F.coalesce(F.col(text), F.lit(""))
     digest = F.sha2(content_of.cast("binary"), 256)
     known = read_or_empty(spark, cache_dir, schema).filter(F.col("tokenizer") == version)
-    distinct = docs.select(digest.alias("digest"), content_of.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
-    misses = distinct.join(known, "digest", "left_anti").select("digest", "text")
+    # Digests ask the cache.  Texts move only if it lacks some.
+    lacking = stored(docs.select(digest.alias("digest")).distinct().join(known, "digest", "left_anti"))
+    misses = docs.select(digest.alias("digest"), content_of.alias("text")) if not lacking.isEmpty() else spark.createDataFrame([], "digest string, text string")
+    misses = misses.join(lacking, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     misses.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     known = spark.read.schema(schema).parquet(cache_dir).filter(F.col("tokenizer") == version)
     counts = stored(known.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))

@@ -244,3 +244,20 @@ def test_top_k_equals_a_full_comparison(spark, monkeypatch):
             expected |= {(i, r + 1): (j, -s) for r, (s, j) in enumerate(scores[:6])}
     assert got == expected
     assert exact_topk.top_k(q.limit(0), q, 3).count() == 0 and exact_topk.top_k(q, q.limit(0), 3).count() == 0
+
+
+def test_every_new_shard_takes_keys_only_into_itself(spark):
+    trees = [shard_tree.shard_tree(n, built_with=16) for n in range(16, 41, 4)]
+    trees += [shard_tree.shard_tree(n + 1, built_with=16) for n in range(16, 41, 4)]
+    df = spark.range(3000).select(*[shard_tree.shard_of(F.col("id"), t).alias(f"t{i}") for i, t in enumerate(trees)])
+    half = len(trees) // 2
+    for row in df.distinct().collect():
+        assert all(row[i] == row[i + half] or row[i + half] == 16 + 4 * i for i in range(half))
+
+
+def test_each_shard_of_the_mix_can_be_read_alone(spark, tmp_path):
+    docs = documents(spark, [prose(i, 30) for i in range(200)])
+    expected = sorted((r["doc_id"], s) for r in source_mix.mix(docs, n_shards=4).select("doc.doc_id", "shards").collect() for s in r["shards"])
+    source_mix.mixed_documents(docs, 4, shard="part").write.partitionBy("part").parquet(str(tmp_path / "mix"))
+    got = [(r["doc_id"], s) for s in range(4) for r in spark.read.parquet(str(tmp_path / f"mix/part={s}")).collect()]
+    assert sorted(got) == expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -227,6 +228,42 @@ def test_revealed_identifiers_reveal_further_contexts(spark):
     assert [got[i]["text"] for i in range(101, 111)] == texts[101:]
 
 
+def test_ordinary_numbers_stay(spark):
+    # Made-up servers and rents.  Their addresses are personal data by format, their ports and prices are not.
+    texts = [f"the server listens on 10.0.{i}.7" for i in range(40)] + [f"the server listens on {8000 + i}" for i in range(70)]
+    texts += [f"our flat costs about {8000 + i}" for i in range(58, 76)]
+    got = by_id(pii.redact_documents(documents(spark, texts)))
+    assert all(got[i]["text"] == "the server listens on [ip]" for i in range(40))
+    assert [got[i]["text"] for i in range(40, len(texts))] == texts[40:]
+
+
+def test_many_spans_in_a_long_text():
+    # Made-up addresses.
+    text = " and ".join(f"user{i}@mail.example, on line {i} of a long file" for i in range(200_000))
+    spans = [{"start": s, "kind": k, "end": e} for s, k, e in pii.known_formats(text)]
+    started = time.process_time()
+    short = pii.blanked(text, spans)
+    assert time.process_time() - started < 10 and short.count("[email]") == 200_000 and "@" not in short
+    assert pii.blanked("abcdef", [{"start": 1, "kind": 0, "end": 4}, {"start": 2, "kind": 1, "end": 3}, {"start": 4, "kind": 3, "end": 5}]) == "a[email][phone]f"
+
+
+def test_cached_texts_are_not_encoded_or_moved_again(spark, tmp_path):
+    docs = documents(spark, [*TOKEN_TEXTS, *TOKEN_TEXTS[:2]])
+    cache, file = str(tmp_path / "cache"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    first = {r["doc"]["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, file, cache).collect()}
+    rows = spark.read.parquet(cache).count()
+    assert {r["doc"]["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, file, cache).collect()} == first
+    assert spark.read.parquet(cache).count() == rows == len({t or "" for t in TOKEN_TEXTS})
+
+
+def test_workers_remember_short_words_only():
+    counted = []
+    count = token_counts.count_by_word(lambda words: counted.extend(words) or [1] * len(words), [])
+    long = "x" * 500
+    assert count([f"a {long}", f"a {long}"]) == [2, 2] == count([f"a {long}"]) * 2
+    assert counted.count("a") == 1 and counted.count(" " + long) == 2
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     # Made-up insults in made-up prose.
     toxic = [prose(i, 80) + [" you dreadful blockhead", " what a nitwit"][i % 2] + prose(i + 500, 20) for i in range(60)]

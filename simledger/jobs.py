@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -398,8 +398,8 @@ def invoice_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every data line of a landed invoice (a line after its file's header) is either parsed into a
     typed row, quarantined, or set aside on purpose (Vodafone lines without a product), so
-    `lines = parsed + quarantined + set_aside` and a missing charge line shows up here.  Each
-    count is one partially aggregated group-by; nothing is joined line to line.
+    `lines = parsed + quarantined + set_aside` and a missing charge line shows up here.  Each line is
+    parsed once, and nothing is joined line to line.
     """
     r = _run(spark, tables_dir)
     files = r.file_info.filter(F.col("supplier").isNotNull()).select("file_path", "supplier", "month", "header_line")
@@ -408,18 +408,11 @@ def invoice_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("line_no") > F.col("header_line"))
         .groupBy("supplier", "month").agg(F.count(F.lit(1)).alias("lines"))
     )
-    parsed = None
-    for layout in invoice_files.PARSERS:
-        rows = r.parsed(layout)
-        supplier = F.col("supplier") if "supplier" in rows.columns else F.lit(config.LAYOUTS[layout].suppliers[0])
-        p = rows.select(supplier.alias("supplier"), "month")
-        parsed = p if parsed is None else parsed.unionByName(p)
-    parsed_n = parsed.groupBy("supplier", "month").agg(F.count(F.lit(1)).alias("parsed"))
-    held_n = invoice_quarantine(spark, tables_dir).groupBy("supplier", "month").agg(
-        F.count(F.lit(1)).alias("quarantined"))
-    out = landed.join(parsed_n, ["supplier", "month"], "left").join(held_n, ["supplier", "month"], "left")
+    outcomes = reduce(DataFrame.unionByName, [parse(r.lines, r.file_info).outcomes for parse in invoice_files.PARSERS.values()])
+    counted = outcomes.groupBy("supplier", "month").agg(
+        F.count_if(F.col("reason").isNull()).alias("parsed"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return landed.join(counted, ["supplier", "month"], "left").select(
         "supplier", "month", "lines",
         F.coalesce("parsed", zero).alias("parsed"), F.coalesce("quarantined", zero).alias("quarantined"),
         (F.col("lines") - F.coalesce("parsed", zero) - F.coalesce("quarantined", zero)).alias("set_aside"),

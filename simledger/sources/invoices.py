@@ -74,10 +74,14 @@ def landed_months(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class Parsed:
-    """Typed rows of one layout and the lines that did not parse."""
+    """Typed rows of one layout, the lines that did not parse, and why each line of both did or did not.
+
+    `outcomes` has supplier, month and reason, which is null for a typed row, from a single parse.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    outcomes: DataFrame
 
 
 MAX_HEADER_LINE = max(layout.header_line for layout in config.LAYOUTS.values())
@@ -200,7 +204,7 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         "supplier", "month", "file_path", "line_no", "line", F.col("_reason").alias("reason")
     )
-    return Parsed(rows, quarantine)
+    return Parsed(rows, quarantine, checked.select("supplier", "month", F.col("_reason").alias("reason")))
 
 
 def parse_wl(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
@@ -208,7 +212,7 @@ def parse_wl(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     p = parse_layout(lines, config.LAYOUTS["wl"], info=info)
     cols = ["supplier", "month", "file_path", "line_no", "ctn", "rental", "gprs", "gprs_usage", "gprsroam",
             "sms", "sms_usage", "smsroam", "nettotal", "file_rank"]
-    return Parsed(p.rows.select(*cols), p.quarantine)
+    return Parsed(p.rows.select(*cols), p.quarantine, p.outcomes)
 
 
 def parse_aeris(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
@@ -218,7 +222,7 @@ def parse_aeris(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
             "pool_name", "bill_status", "total_device_charges", "total_monthly_charges",
             "bill_total_traffic_charges", "bill_sms_mt_msgs", "bill_sms_mo_msgs", "bill_sms_mt_traffic_charges",
             "bill_sms_mo_traffic_charges", "bill_pkt_kb", "file_rank"]
-    return Parsed(p.rows.select(*cols), p.quarantine)
+    return Parsed(p.rows.select(*cols), p.quarantine, p.outcomes)
 
 
 def parse_eseye(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
@@ -226,7 +230,7 @@ def parse_eseye(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     p = parse_layout(lines, config.LAYOUTS["eseye"], info=info)
     cols = ["month", "file_path", "line_no", "item_ref", "iccid", "package_id", "description", "quantity",
             "rate", "amount", "currency", "file_rank"]
-    return Parsed(p.rows.select(*cols), p.quarantine)
+    return Parsed(p.rows.select(*cols), p.quarantine, p.outcomes)
 
 
 def parse_vodafone(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
@@ -234,7 +238,7 @@ def parse_vodafone(lines: DataFrame, info: DataFrame | None = None) -> Parsed:
     p = parse_layout(lines, config.LAYOUTS["vodafone"], drop_when_null="product", info=info)
     cols = ["month", "file_path", "line_no", "imsi", "tariff_name", "net_charge", "product", "usage_type_desc",
             "file_rank"]
-    return Parsed(p.rows.select(*cols), p.quarantine)
+    return Parsed(p.rows.select(*cols), p.quarantine, p.outcomes)
 
 
 PARSERS = {"wl": parse_wl, "aeris": parse_aeris, "eseye": parse_eseye, "vodafone": parse_vodafone}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from simledger import config, session
 from simledger.functions import calendar
 from simledger.operators import owners
-from simledger.plans import backfill, catalog, changes, checks, corrections, filing, fleet, invoices, reports, sims
+from simledger.plans import backfill, catalog, changes, checks, corrections, filing, fleet, invoices, reports, sims, unused
 from simledger.sources import invoices as invoice_files
 from simledger.sources.line_files import read_numbered_lines
 from simledger.sources.store import MonthStore, exists
@@ -222,6 +222,12 @@ def resolve_owner(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEF
     return owners.chosen_owner(_run(spark, tables_dir, as_of).owner_groups)
 
 
+def owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who owned each device from when to when."""
+    r = _run(spark, tables_dir)
+    return fleet.owner_history(r.t.entity_links, r.t.entities, r.sim_parts)
+
+
 def multi_owner_devices(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """Devices with more than one candidate owner row at a month end, for review."""
     return fleet.multi_owner_devices(_run(spark, tables_dir, as_of).owner_candidates)
@@ -572,6 +578,19 @@ def unattributed_charges(spark: SparkSession, tables_dir: str, as_of: AsOf = con
     return reports.unattributed_charges(_run(spark, tables_dir, as_of).itemised)
 
 
+def idle_sim_costs(spark: SparkSession, tables_dir: str, min_months: int = 2) -> DataFrame:
+    """SIMs still billed although their last `min_months` or more billed months show no use, with the cost."""
+    r = _run(spark, tables_dir)
+    billed = unused.billed_sim_rows(r.wl_lines, r.aeris_by_imsi, r.eseye_by_item, invoices.vodafone_by_usage(r.vodafone_lines))
+    return unused.idle_sim_costs(billed, r.landed_months, min_months)
+
+
+def inactive_device_costs(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
+    """SIM charges of devices that were not active at any time in the billed month."""
+    r = _run(spark, tables_dir, as_of)
+    return unused.inactive_device_costs(r.itemised, unused.active_periods(r.t.device_states, r.t.state_types), r.first, r.last)
+
+
 def summary_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = config.DEFAULT_AS_OF) -> DataFrame:
     """Itemised against summary totals per supplier and month."""
     return reports.summary_reconciliation(_run(spark, tables_dir, as_of).itemised)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simledger import config
@@ -20,6 +20,17 @@ def sim_parts(fitted_parts: DataFrame, part_types: DataFrame) -> DataFrame:
     return fitted_parts.join(sim_types, "part_type_id", "inner").select("sim", "product_imei")
 
 
+def ownership_links(links: DataFrame, entities: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links that may own a device, named and paired with each SIM part; `_end` is set for open links too."""
+    names = entities.select("entity_id", F.col("name").alias("entity"))
+    named = (
+        links.join(names, "entity_id", "left")
+        .filter(null_keeping_not_in("entity", config.EXCLUDED_ENTITIES))
+        .withColumn("_end", F.coalesce(F.col("date_removed"), F.lit(config.OPEN_END).cast("timestamp_ntz")))
+    )
+    return named.join(parts, "product_imei", "left")
+
+
 def owner_candidates(links: DataFrame, entities: DataFrame, parts: DataFrame,
                      first: dt.date, last: dt.date) -> DataFrame:
     """Ownership links open at each month end, named and paired with each SIM part of the device.
@@ -27,14 +38,7 @@ def owner_candidates(links: DataFrame, entities: DataFrame, parts: DataFrame,
     Links are named, filtered and paired with SIM parts before they are expanded over months, so
     the joins run on the links, not on the much larger link-month rows.
     """
-    names = entities.select("entity_id", F.col("name").alias("entity"))
-    named = (
-        links.join(names, "entity_id", "left")
-        .filter(null_keeping_not_in("entity", config.EXCLUDED_ENTITIES))
-        .withColumn("_end", F.coalesce(F.col("date_removed"), F.lit(config.OPEN_END).cast("timestamp_ntz")))
-    )
-    paired = named.join(parts, "product_imei", "left")
-    exploded = intervals.explode_months(paired, "date_added", "_end", first, last)
+    exploded = intervals.explode_months(ownership_links(links, entities, parts), "date_added", "_end", first, last)
     return exploded.select(
         "month", "product_imei", "link_id", "entity_id", "entity", "sim", "date_added", "date_removed"
     )
@@ -52,6 +56,34 @@ def resolve_owner(candidates: DataFrame) -> DataFrame:
     return owners.chosen_owner(owners.owner_groups(candidates))
 
 
+def owner_history(links: DataFrame, entities: DataFrame, parts: DataFrame) -> DataFrame:
+    """(product_imei, owned_from, owned_to, entity): every period in which one entity owned a device.
+
+    The owner can change only when a link begins or ends.  These instants cut a device's time into
+    spans; the owner rule picks each span's owner among the links that cover it, and neighbouring
+    spans of one entity are joined.  `owned_to` is null for a period that has no end yet.  A device's
+    links meet only its own spans, so the work grows with the links of single devices, not with the fleet.
+    """
+    open_links = ownership_links(links, entities, parts).filter("date_added < _end")
+    device = Window.partitionBy("product_imei").orderBy("span")
+    spans = (
+        open_links.select("product_imei", F.explode(F.array("date_added", "_end")).alias("span")).distinct()
+        .withColumn("span_end", F.lead("span").over(device)).filter("span_end is not null")
+    )
+    covering = (F.col("l.date_added") <= F.col("s.span")) & (F.col("l._end") >= F.col("s.span_end"))
+    candidates = spans.alias("s").join(open_links.alias("l"), (F.col("l.product_imei") == F.col("s.product_imei")) & covering).select(
+        F.struct("s.span", "s.span_end").alias("month"), "s.product_imei", "l.link_id", "l.entity_id", "l.entity", "l.sim", "l.date_added")
+    owned = resolve_owner(candidates).select("product_imei", "month.span", "month.span_end", "entity")
+    continues = F.lag("span_end").over(device).eqNullSafe(F.col("span")) & F.lag("entity").over(device).eqNullSafe(F.col("entity"))
+    periods = owned.withColumn("begins", F.when(continues, 0).otherwise(1)).withColumn("period", F.sum("begins").over(device))
+    until = F.max("span_end")
+    return periods.groupBy("product_imei", "period").agg(
+        F.min("span").alias("owned_from"),
+        F.when(until < F.lit(config.OPEN_END).cast("timestamp_ntz"), until).alias("owned_to"),
+        F.first("entity").alias("entity"),
+    ).drop("period")
+
+
 def latest_state_as_of(states: DataFrame, state_types: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Each device's state at every month end: highest state_id created before the month end."""
     best = asof.latest_by_month(

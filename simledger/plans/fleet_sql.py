@@ -191,3 +191,37 @@ FLEET_EXTRACT_SQL = """
 SELECT link_id, product_imei, entity_id,
        strftime(date_added, '%Y-%m-%dT%H:%M:%S') AS date_added, strftime(date_removed, '%Y-%m-%dT%H:%M:%S') AS date_removed
 FROM entity_links"""
+
+# Each span between two neighbouring link bounds is ranked by itself; equal neighbours are then joined.
+OWNER_HISTORY_SQL = f"""WITH {SIM_PARTS_CTE.strip()},
+links AS (
+    SELECT l.*, e.name AS entity, p.sim, COALESCE(l.date_removed, TIMESTAMP '2100-12-31') AS until,
+           CASE e.name WHEN 'Unknown Entity' THEN 4 WHEN 'Cellforge Recycling' THEN 3 WHEN 'Fleet Engineering' THEN 2
+                       WHEN 'Fleet Asia' THEN 1 ELSE 0 END AS tier
+    FROM entity_links l LEFT JOIN entities e ON l.entity_id = e.entity_id LEFT JOIN sim_parts p ON p.product_imei = l.product_imei
+    WHERE e.name IS DISTINCT FROM 'Sunline Energy All' AND l.date_added < COALESCE(l.date_removed, TIMESTAMP '2100-12-31')
+),
+bounds AS (SELECT product_imei, date_added AS t FROM links UNION SELECT product_imei, until FROM links),
+middles AS (
+    SELECT b.product_imei, b.t AS a, (SELECT min(c.t) FROM bounds c WHERE c.product_imei = b.product_imei AND c.t > b.t) AS z
+    FROM bounds b
+),
+ranked AS (
+    SELECT m.*, l.entity, l.tier,
+           row_number() OVER (PARTITION BY m.product_imei, m.a
+                              ORDER BY l.tier, l.date_added DESC, l.entity_id NULLS LAST, l.sim NULLS LAST, l.link_id) AS rn,
+           count(*) OVER (PARTITION BY m.product_imei, m.a, l.tier) AS tier_rows
+    FROM middles m JOIN links l ON l.product_imei = m.product_imei AND l.date_added < m.z AND l.until > m.a
+),
+owned AS (SELECT * FROM ranked WHERE rn = 1 AND (tier = 0 OR tier_rows = 1)),
+starts AS (
+    SELECT o.* FROM owned o WHERE NOT EXISTS (
+        SELECT 1 FROM owned p WHERE p.product_imei = o.product_imei AND p.z = o.a AND p.entity IS NOT DISTINCT FROM o.entity)
+),
+ends AS (
+    SELECT o.* FROM owned o WHERE NOT EXISTS (
+        SELECT 1 FROM owned p WHERE p.product_imei = o.product_imei AND p.a = o.z AND p.entity IS NOT DISTINCT FROM o.entity)
+)
+SELECT s.product_imei, s.a AS owned_from, nullif(min(e.z), TIMESTAMP '2100-12-31') AS owned_to, s.entity
+FROM starts s JOIN ends e ON e.product_imei = s.product_imei AND e.z > s.a
+GROUP BY s.product_imei, s.a, s.entity"""

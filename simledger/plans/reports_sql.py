@@ -205,3 +205,43 @@ UNION ALL SELECT 'snapshot', month, count(*) FROM snapshot GROUP BY month
 UNION ALL SELECT 'eligible_states', m.month, count(s.product_imei)
           FROM months m LEFT JOIN device_states s ON s.created_at < m.month_end GROUP BY m.month
 UNION ALL SELECT 'sim_list_' || lower(list), NULL, count(*) FROM inventory GROUP BY list"""
+
+IDLE_SIM_COSTS_SQL = f"""
+WITH billed AS (
+    SELECT supplier, month, ctn AS ref, coalesce(gprs_usage, 0) = 0 AND coalesce(sms_usage, 0) = 0 AS idle, nettotal AS cost
+    FROM ({inv.PARSE_WL_INVOICES_SQL})
+    UNION ALL SELECT 'Aeris', month, imsi, pkt_kb = 0 AND sms_mo_msgs = 0 AND sms_mt_msgs = 0, total FROM ({inv.AERIS_BY_IMSI_SQL})
+    UNION ALL SELECT 'Eseye', month, iccid, item_ref IN ('Service', 'Activation'), amount FROM ({inv.ESEYE_BY_ITEM_SQL})
+    UNION ALL SELECT 'Vodafone', month, imsi, usage_type_desc IN ('Recurring Charge', 'Non Recurring Charge'), net_charge
+    FROM ({inv.VODAFONE_BY_USAGE_SQL})
+),
+months AS (SELECT supplier, ref, month, bool_and(idle) AS idle, sum(cost) AS cost FROM billed WHERE ref IS NOT NULL GROUP BY ALL),
+runs AS (
+    SELECT * FROM months m WHERE NOT EXISTS (
+        SELECT 1 FROM months n WHERE n.supplier = m.supplier AND n.ref = m.ref AND n.month >= m.month AND NOT n.idle)
+),
+latest AS (SELECT supplier, max(month) AS month FROM ({LANDED_INVOICE_FILES_SQL}) GROUP BY supplier)
+SELECT r.supplier, r.ref, min(r.month) AS idle_since, count(*) AS months, CAST(sum(r.cost) AS DECIMAL(18,6)) AS cost,
+       {_CURRENCY.replace("CASE supplier", "CASE r.supplier")} AS currency
+FROM runs r JOIN latest l ON l.supplier = r.supplier
+GROUP BY r.supplier, r.ref, l.month HAVING max(r.month) = l.month AND count(*) >= 2 AND sum(r.cost) <> 0"""
+
+INACTIVE_DEVICE_COSTS_SQL = f"""
+WITH items AS (
+    SELECT supplier, month, product_imei, min(entity) AS entity, min(state) AS state, CAST(sum(total) AS DECIMAL(18,6)) AS total
+    FROM {ITEMISED_ALL} AS i WHERE product_imei IS NOT NULL GROUP BY supplier, month, product_imei HAVING sum(total) > 0
+),
+instants AS (SELECT DISTINCT product_imei, created_at AS since FROM device_states WHERE created_at IS NOT NULL),
+spans AS (
+    SELECT t.product_imei, t.since, lead(t.since) OVER (PARTITION BY t.product_imei ORDER BY t.since) AS until,
+           (SELECT arg_max_null(s.current_state_type, s.state_id) FROM device_states s
+            WHERE s.product_imei = t.product_imei AND s.created_at <= t.since) AS type
+    FROM instants t
+),
+active AS (SELECT * FROM spans WHERE type IN (SELECT state_type_id FROM state_types WHERE name = 'Active'))
+SELECT i.supplier, i.month, i.product_imei, i.entity, i.state,
+       (SELECT max(a.until) FROM active a WHERE a.product_imei = i.product_imei AND a.until < i.month) AS active_until, i.total,
+       {_CURRENCY.replace("CASE supplier", "CASE i.supplier")} AS currency
+FROM items i
+WHERE NOT EXISTS (SELECT 1 FROM active a WHERE a.product_imei = i.product_imei AND a.since < i.month + INTERVAL 1 MONTH
+                  AND (a.until IS NULL OR a.until >= i.month))"""

@@ -336,6 +336,16 @@ def sim_inventory(spark: SparkSession, tables_dir: str, store: str | None = None
     return spark.read.parquet(path)
 
 
+def sim_inventory_from_json(spark: SparkSession, pages: str, details: str) -> DataFrame:
+    """WL and Intelligent SIM lists from the supplier's raw JSON responses.
+
+    `pages` and `details` are folders or files of responses, one JSON document per line.  A line that is
+    not JSON stops the job, as its SIMs would otherwise be missing from the list.
+    """
+    session.apply_conf(spark)
+    return sims.sim_inventory(sims.pages_from_responses(spark.read.text(pages), "WL"), sims.details_from_responses(spark.read.text(details)))
+
+
 def eseye_sim_list(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The Eseye SIM list joined from its landed pages, stored at one path.
 

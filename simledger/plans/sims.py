@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from simledger import config
 from simledger.functions.columns import derive_ctn
+from simledger.schemas import SIM_ELEMENT
 
 SIM_FIELDS = ["iccid", "id", "imsi", "msisdn", "status", "workflow_status"]
 INVENTORY_COLUMNS = ["list", "iccid", "id", "imsi", "msisdn", "status", "workflow_status", "tariff",
@@ -69,6 +71,34 @@ def sim_inventory(pages: DataFrame, details: DataFrame) -> DataFrame:
     return wl.select(*INVENTORY_COLUMNS).unionByName(intelligent.select(*INVENTORY_COLUMNS))
 
 
+def pages_from_responses(responses: DataFrame, supplier: str) -> DataFrame:
+    """SIM-list pages from a supplier's JSON responses, one document per row in the column `value`."""
+    sims = F.variant_get(F.parse_json("value"), "$.sims", ArrayType(SIM_ELEMENT, True).simpleString())
+    return responses.select(F.lit(supplier).alias("supplier"), sims.alias("sims"))
+
+
+def details_from_responses(responses: DataFrame) -> DataFrame:
+    """SIM detail records from JSON responses, one document per row in the column `value`.
+
+    A missing name says that the SIM has no tariff or MNO at all, like a missing parent, so the parent
+    is null then; a name that is present and null is kept as such.  `document` has the response in one
+    spelling, so that responses which differ only in key order or white space are equal rows.
+    """
+    parsed = responses.select(F.parse_json("value").alias("response"))
+
+    def name(path: str) -> Column:
+        # A missing key gives null; a null value gives the variant null, which is not null itself.
+        found = F.variant_get("response", path, "variant")
+        return F.when(found.isNotNull(), F.struct(F.variant_get("response", path, "string").alias("name")))
+
+    return parsed.select(
+        F.variant_get("response", "$.iccid", "string").alias("iccid"),
+        F.struct(name("$.active_connection.customer_tariff.name").alias("customer_tariff")).alias("active_connection"),
+        F.struct(name("$.mno_account.mno.name").alias("mno")).alias("mno_account"),
+        F.to_json("response").alias("document"),
+    )
+
+
 def eseye_sim_list(pages: DataFrame) -> DataFrame:
     """Distinct SIM elements of the Eseye pages with the number of pages listing each."""
     return (

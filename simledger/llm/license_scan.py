@@ -25,6 +25,11 @@ COUNTED_NOTICES = {
 }
 # Further notice phrases that only add a label.
 OTHER_NOTICES = {
+    "the mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "gnu general public license as published by": "gpl",
     "gnu general public license version 2": "gpl-2.0",
     "gnu general public license version 3": "gpl-3.0",
     "gnu lesser general public license": "lgpl",
@@ -39,8 +44,10 @@ OTHER_NOTICES = {
     "creative commons zero": "cc0-1.0",
 }
 TAG_WORDS = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+# The tag may be a quoted key with a quoted value, as in JSON and TOML.
+TAG = re.compile(r"""spdx-license-identifier["']?[ \t]*[:=][ \t]*["']?([^\r\n"']*)""", re.IGNORECASE)
+# A slash between two licences, without spaces, is an older way to write `or`.
+TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)|/(?=[A-Za-z0-9(])")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 # How strongly a licence binds the reuse of a text, by the start of its label; the first match
@@ -76,7 +83,7 @@ def parse_expression(source: str) -> tuple[list[str], float] | None:
     stack: list[str] = []
     want_operand, at = True, 0
     while match := TOKEN.match(source, at):
-        token = match[1].lower()
+        token = (match[1] or "or").lower()
         if want_operand and token == "(":
             stack.append(token)
         elif want_operand and token != ")" and token not in PRECEDENCE:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.common import read_table, text_udf, utf8
+from simledger.llm.common import read_table, stored, text_udf, utf8
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\f"
@@ -130,15 +130,36 @@ def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     return combos.agg(F.array(*sums).alias("rules")).select(F.inline("rules"))
 
 
-def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements, failure bits and verdict of every document under the standard policy."""
+def document_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, measures, failures) of every document, stored as a table in the shared folder.
+
+    Texts are read only here.  Policies and ablations given this ledger read the stored bits.
+    """
     entries = ledger(read_table(spark, tables_dir, "documents"))
+    return stored(entries.select("doc.doc_id", "measures", "failures"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, entries: DataFrame | None = None) -> DataFrame:
+    """Measurements, failure bits and verdict of every document under the standard policy.
+
+    `entries` is a ledger of `document_ledger`; without it one is made.
+    """
+    entries = document_ledger(spark, tables_dir) if entries is None else entries
     return entries.select(
-        "doc.doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
+        "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
         "measures.n_repeat_words", (~passes(F.col("failures"), BASIC)).alias("base_failed"),
         passes(F.col("failures"), STANDARD).alias("kept"), "failures", F.lit(STANDARD.version).alias("policy"))
 
 
+def document_rule_ablation(spark: SparkSession, tables_dir: str, entries: DataFrame | None = None) -> DataFrame:
+    """What each rule of the basic and the standard policy rejects, and what it alone rejects, over all documents.
+
+    `entries` is a ledger of `document_ledger`; without it one is made.
+    """
+    entries = document_ledger(spark, tables_dir) if entries is None else entries
+    return ablation(entries, BASIC).unionByName(ablation(entries, STANDARD))
+
+
 def keep_good_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents that pass a policy, with their own columns."""
     return ledger(docs).filter(passes(F.col("failures"), policy)).select("doc.*")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import time
+import zlib
 from collections import Counter
 
 import pytest
@@ -48,11 +50,24 @@ def test_license_places_equal_a_plain_search(spark):
     ("(MIT OR GPL-3.0-only) AND AGPL-3.0-only", ["mit", "gpl-3.0-only", "agpl-3.0-only"], 0.8),
     ("GPL-2.0-only WITH Classpath-exception-2.0 -->", ["gpl-2.0-only"], 0.4),
     ("MIT and", ["mit"], 0.2),
+    ("MIT/GPL-2.0", ["mit", "gpl-2.0"], 0.2),
+    ("MIT // see below", ["mit"], 0.2),
 ])
 def test_license_expressions(source, names, bound):
     assert license_scan.parse_expression(source) == (names, bound)
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("redistribute it under the terms of the GNU General Public License as published by\n# the Free Software Foundation", "gpl"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+    ('{"SPDX-License-Identifier": "GPL-3.0-only", "name": "x"}', "gpl-3.0-only"),
+    ("spdx-license-identifier = 'MIT'", "mit"),
+    ("the general public license holder", ""),
+])
+def test_common_notices(text, labels):
+    assert license_scan.scan(text, license_scan.build_automaton())[5] == labels
+
+
 @pytest.mark.parametrize("source", ["", "AND MIT", "()", "*/"])
 def test_no_license_expression(source):
     assert license_scan.parse_expression(source) is None
@@ -90,6 +105,16 @@ def test_policies_and_ablation_read_the_ledger(spark):
     assert {r["n_failed"] for r in quality_rules.ablation(entries.limit(0), quality_rules.STANDARD).collect()} == {0}
 
 
+def test_verdicts_and_ablation_share_a_stored_ledger(spark, tmp_path):
+    documents(spark, [prose(1, 200), "few words", "| x |\n" * 100, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    entries = quality_rules.document_ledger(spark, str(tmp_path))
+    verdicts = quality_rules.document_quality(spark, str(tmp_path), entries).collect()
+    rows = {(r["policy"], r["rule"]): r["n_failed"] for r in quality_rules.document_rule_ablation(spark, "no texts are read", entries).collect()}
+    assert len(rows) == len(quality_rules.BASIC.rules) + len(quality_rules.STANDARD.rules)
+    for (_, rule), n in rows.items():
+        assert n == sum(bool(r["failures"] & quality_rules.BITS[rule]) for r in verdicts)
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -276,3 +301,40 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert all(got[i]["score"] < 0.3 for i in range(20, len(got)))
     none = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     assert 0 < none.score(toxicity.buckets_of("")) < 1
+
+
+def plain_toxicity(text, model):
+    """The score by its definition: one weight for each different n-gram bucket of the text."""
+    words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()))
+    normal = b" " + b" ".join(words).ljust(toxicity.NGRAM - 2) + b" "
+    seen = set()
+    for i in range(len(normal) - toxicity.NGRAM + 1):
+        seen.add(hashed(normal[i : i + toxicity.NGRAM]))
+    return 1 / (1 + math.exp(-(model.intercept + sum(float(model.weights[b]) for b in seen))))
+
+
+def hashed(ngram):
+    full = 1 << 64
+    factors = [pow(0x9E3779B97F4A7C15, k + 1, full) for k in range(len(ngram))]
+    total = sum(c * f for c, f in zip(ngram, factors, strict=True)) % full
+    return (total ^ total >> 29) * factors[1] % full >> 64 - toxicity.BUCKET_BITS
+
+
+def test_document_toxicity_ignores_held_out_labels(spark, tmp_path):
+    # Made-up insults in made-up prose; every third document has one.
+    texts = [prose(i, 60) + (" you dreadful blockhead" if i % 3 == 0 else "") for i in range(240)] + [None, ""]
+    held = [zlib.crc32(str(i).encode()) % 4 == 2 for i in range(len(texts))]
+    scores = []
+    for run, flip in enumerate([0, 1]):
+        folder = f"{tmp_path}/{run}"
+        documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, int(i % 3 == 0) ^ (flip & held[i])) for i in range(240)]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        rows = toxicity.document_toxicity(spark, folder).collect()
+        assert len(rows) == len(texts)
+        assert all(r["held_out"] == held[r["doc_id"]] and r["predicted"] == (r["score"] >= 0.3) for r in rows)
+        scores.append({r["doc_id"]: r["score"] for r in rows})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    assert all((scores[0][i] >= 0.3) == (i % 3 == 0) for i in range(240) if held[i])
+    model = toxicity.fit(spark.createDataFrame([(texts[i], int(i % 3 == 0)) for i in range(240) if not held[i]], "text string, toxic int"))
+    assert all(scores[0][i] == pytest.approx(plain_toxicity(t, model), abs=1e-6) for i, t in enumerate(texts))

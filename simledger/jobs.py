@@ -424,7 +424,8 @@ def invoice_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("line_no") > F.col("header_line"))
         .groupBy("supplier", "month").agg(F.count(F.lit(1)).alias("lines"))
     )
-    outcomes = reduce(DataFrame.unionByName, [parse(r.lines, r.file_info).outcomes for parse in invoice_files.PARSERS.values()])
+    outcomes = reduce(DataFrame.unionByName, [
+        parse(r.lines, r.file_info).outcomes.select("supplier", "month", "reason") for parse in invoice_files.PARSERS.values()])
     counted = outcomes.groupBy("supplier", "month").agg(
         F.count_if(F.col("reason").isNull()).alias("parsed"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
     zero = F.lit(0).cast("bigint")

@@ -74,9 +74,10 @@ def landed_months(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class Parsed:
-    """Typed rows of one layout, the lines that did not parse, and why each line of both did or did not.
+    """Typed rows of one layout, the lines that did not parse, and both of them together.
 
-    `outcomes` has supplier, month and reason, which is null for a typed row, from a single parse.
+    `outcomes` has the values, the line and the reason, which is null for a typed row, so that a job
+    which needs both kinds parses each line once.
     """
 
     rows: DataFrame
@@ -204,7 +205,8 @@ def parse_layout(lines: DataFrame, layout: config.Layout, drop_when_null: str |
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         "supplier", "month", "file_path", "line_no", "line", F.col("_reason").alias("reason")
     )
-    return Parsed(rows, quarantine, checked.select("supplier", "month", F.col("_reason").alias("reason")))
+    outcomes = checked.select("supplier", "month", "file_path", "line_no", "line", F.col("_reason").alias("reason"), *names)
+    return Parsed(rows, quarantine, outcomes)
 
 
 def parse_wl(lines: DataFrame, info: DataFrame | None = None) -> Parsed:

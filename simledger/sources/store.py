@@ -32,6 +32,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching a glob pattern that a finished write left."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at `path`, or an empty frame of `schema` when nothing is stored yet."""
     if exists(spark, path):

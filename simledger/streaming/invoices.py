@@ -14,6 +14,8 @@ idempotent and, with the stream checkpoint, each (file_path, line_no) is deliver
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,32 +23,35 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from simledger import config, schemas
 from simledger.sources import invoices as invoice_files
+from simledger.sources.store import exists
 from simledger.sources.tables import stream_table
 
 COMMON = ["supplier", "month", "file_path", "line_no", "sim_ref", "amount"]
 
+OUTCOMES = StructType([
+    StructField("supplier", StringType()), StructField("month", DateType()), StructField("file_path", StringType()),
+    StructField("line_no", LongType()), StructField("sim_ref", StringType()), StructField("amount", DecimalType(18, 6)),
+    StructField("line", StringType()), StructField("reason", StringType()),
+])
+
 # Billed SIM reference and amount of each layout.
 SIM_REF = {"wl": ("ctn", "nettotal"), "aeris": ("imsi", "total_device_charges"), "eseye": ("iccid", "amount"),
            "vodafone": ("imsi", "net_charge")}
 
 
-def common_rows(lines: DataFrame, info: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The common columns of every layout's parsed lines, and every layout's quarantine."""
-    info = invoice_files.file_info(lines) if info is None else info
-    rows, quarantine = None, None
+def common_outcomes(lines: DataFrame, info: DataFrame) -> DataFrame:
+    """Every parsed or quarantined line in common columns; `reason` is null where it parsed, `line` where it did not fail."""
+    parts = []
     for name, parse in invoice_files.PARSERS.items():
-        p = parse(lines, info)
         ref, amount = SIM_REF[name]
-        supplier = F.col("supplier") if name == "wl" else F.lit(config.LAYOUTS[name].suppliers[0])
-        r = p.rows.select(supplier.alias("supplier"), "month", "file_path", "line_no",
-                          F.col(ref).alias("sim_ref"), F.col(amount).cast(config.MONEY).alias("amount"))
-        rows = r if rows is None else rows.unionByName(r)
-        quarantine = p.quarantine if quarantine is None else quarantine.unionByName(p.quarantine)
-    return rows, quarantine
+        parts.append(parse(lines, info).outcomes.select(
+            "supplier", "month", "file_path", "line_no", F.col(ref).alias("sim_ref"), F.col(amount).cast(config.MONEY).alias("amount"),
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 class InvoiceStream:
-    """Folders of one streamed parse: output rows, quarantine, headers and parked lines."""
+    """Folders of one streamed parse: lines with their outcome, headers and parked lines."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,34 +76,26 @@ class InvoiceStream:
         seen = self._read("headers", schemas.INVOICE_LINES).filter(F.col("batch") <= batch_id).drop("batch")
         info = invoice_files.file_info(lines, header_candidates=seen)
         ready = info.filter("header_seen")
-        rows, quarantine = common_rows(lines, ready)
         waiting = (
             lines.join(info.filter(F.col("header_seen").isNull()).select("file_path", "header_line"), "file_path")
             .filter(F.col("line_no") > F.col("header_line"))
             .select("file_path", "line_no", "line")
         )
-        self._write(rows, "rows", batch_id)
-        self._write(quarantine, "quarantine", batch_id)
+        self._write(common_outcomes(lines, ready), "outcomes", batch_id)
         self._write(waiting, "parked", batch_id)
 
+    def _outcomes(self) -> DataFrame:
+        if not exists(self.spark, self.path("outcomes")):
+            return self.spark.createDataFrame([], OUTCOMES)
+        return self._read("outcomes", OUTCOMES)
+
     def result(self) -> DataFrame:
         """Every line delivered so far, in the common columns."""
-        schema = StructType([
-            StructField("supplier", StringType()), StructField("month", DateType()),
-            StructField("file_path", StringType()), StructField("line_no", LongType()),
-            StructField("sim_ref", StringType()), StructField("amount", DecimalType(18, 6)),
-        ])
-        if not _exists(self.spark, self.path("rows")):
-            return self.spark.createDataFrame([], schema).select(*COMMON)
-        return self.spark.read.parquet(self.path("rows")).select(*COMMON)
+        return self._outcomes().filter("reason is null").select(*COMMON)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine")).drop("batch")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from simledger.sources.store import exists
-    return exists(spark, path)
+        """Every line that did not parse so far, with the reason."""
+        return self._outcomes().filter("reason is not null").select("supplier", "month", "file_path", "line_no", "line", "reason")
 
 
 def start(spark: SparkSession, source: str, root: str, available_now: bool = True,

@@ -51,7 +51,7 @@ def test_approx_cost_quantiles_within_rank_tolerance(spark, run):
 def test_approx_distinct_billed_sims_within_five_percent(spark, run):
     got = {(r["supplier"], r["month"]): r["approx_sims"]
            for r in jobs.approx_distinct_billed_sims(spark, data_dir(SMALL)).collect()}
-    rows, _ = invoice_stream.common_rows(run.lines, run.file_info)
+    rows = invoice_stream.common_outcomes(run.lines, run.file_info).filter("reason is null")
     exact = {(r["supplier"], r["month"]): r["n"]
              for r in rows.groupBy("supplier", "month").agg(F.countDistinct("sim_ref").alias("n")).collect()}
     assert set(got) == set(exact)
@@ -137,6 +137,23 @@ def test_state_stream_survives_restarts(spark, tmp_path):
                 "streamed latest state after restarts")
 
 
+def test_state_stream_reads_a_merged_table_instead_of_its_history(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "states")
+    types = spark.createDataFrame([(1, "Active")], schemas.STATE_TYPES)
+    for batch in range(6):
+        # Device a changes with each file; b only at first.  The states are made up for the test.
+        rows = [(batch * 10, "a", batch, None)] + [(1, "b", 1, None)] * (batch == 0)
+        spark.createDataFrame(rows, schemas.DEVICE_STATES).coalesce(1).write.mode("append").parquet(str(landing))
+        state_stream.start(spark, str(landing), root, batches_per_table=2 if batch < 4 else 3).awaitTermination()
+        # A merge that was stopped leaves a folder without its mark of completeness.
+        os.makedirs(f"{root}/devices/through=99", exist_ok=True)
+        got = {r["product_imei"]: (r["state_id"], r["state"]) for r in state_stream.current(spark, root, types).collect()}
+        assert got == {"a": (batch * 10, "Active" if batch == 1 else None), "b": (1, "Active")}
+    assert state_stream.last_table(spark, root) >= 3
+    read = " ".join(state_stream.latest_states(spark, root).inputFiles())
+    assert "batch=0/" not in read and "batch=1/" not in read and "/devices/" in read
+
+
 def test_csv_export_keeps_text_exactly(spark, tmp_path):
     # Made-up SIM list rows with awkward text: zeros, spaces, commas, quotes, empty and null.
     rows = [

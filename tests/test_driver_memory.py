@@ -1,0 +1,14 @@
+"""Month-end snapshots of a whole fleet must not pass through the driver."""
+
+import pytest
+
+from simledger import jobs
+from tests.helpers import data_dir
+
+
+@pytest.mark.parametrize("job", [jobs.summary_reconciliation])
+def test_charges_meet_devices_without_a_broadcast(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line and "[month#" in line]
+    assert len([j for j in joins if "imsi#" in j or "iccid#" in j]) == 5
+    assert not [j for j in joins if "Broadcast" in j and ("imsi#" in j or "iccid#" in j)]

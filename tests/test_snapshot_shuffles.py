@@ -1,0 +1,10 @@
+"""Device-months are many times as many as links, so they must not be shuffled while a snapshot is built."""
+
+from simledger.jobs import Run
+from tests.helpers import data_dir
+
+
+def test_only_rows_per_device_are_shuffled(spark):
+    plan = Run(spark, data_dir("sf0.001")).build_snapshot()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(product_imei#" in plan
+    assert "Exchange hashpartitioning(month#" not in plan

@@ -1,0 +1,14 @@
+"""Exported reports are made once each, however many files they go into."""
+
+from simledger import jobs
+from simledger.plans import filing
+from tests.helpers import data_dir
+
+
+def test_itemised_reports_are_made_once(spark, tmp_path, monkeypatch):
+    given = {}
+    monkeypatch.setattr(filing, "report_files", lambda itemised, summary, *_: given.update(itemised, summary=summary))
+    jobs.report_files(spark, data_dir("sf0.001"), store=str(tmp_path))
+    assert len(given) == 6
+    for name, report in given.items():
+        assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString(), name

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from simledger import jobs, schemas
-from simledger.plans import backfill
+from simledger.plans import backfill, filing
 from simledger.sources.store import MonthStore
 
 APRIL = dt.date(2018, 4, 1)
@@ -194,3 +194,27 @@ def test_monthly_run_finishes_what_is_missing(spark, tables, tmp_path):
     done = {(s, m) for s, m in backfill.finished(MonthStore(spark, store))}
     assert done == {("Intelligent", APRIL), ("Eseye", APRIL), ("Vodafone", APRIL), ("WL", MAY), ("Intelligent", MAY)}
     assert jobs.monthly_run(spark, tables, A_MONTH_LATER, store).collect() == []
+
+
+@pytest.mark.parametrize("job", [
+    jobs.summary_reconciliation,
+    jobs.device_lifetime_cost,
+])
+def test_charges_meet_devices_without_a_broadcast(spark, tables, job):
+    """A whole fleet's stored months look small, as they compress well, but do not fit into the driver."""
+    plan = job(spark, tables, AS_OF)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [month#" in line and ("imsi#" in line or "iccid#" in line)]
+    assert len(joins) == 5 and not [j for j in joins if "Broadcast" in j]
+
+
+def test_only_rows_per_device_are_shuffled_for_a_snapshot(spark, tables):
+    plan = jobs.Run(spark, tables, AS_OF).build_snapshot()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(product_imei#" in plan and "Exchange hashpartitioning(month#" not in plan
+
+
+def test_exported_itemised_reports_are_made_once(spark, tables, tmp_path, monkeypatch):
+    given = {}
+    monkeypatch.setattr(filing, "report_files", lambda itemised, summary, *_: given.update(itemised, summary=summary))
+    jobs.report_files(spark, tables, AS_OF, str(tmp_path))
+    assert len(given) == 6
+    assert not [name for name, report in given.items() if "Join" in report._jdf.queryExecution().optimizedPlan().toString()]

@@ -199,6 +199,7 @@ def test_monthly_run_finishes_what_is_missing(spark, tables, tmp_path):
 @pytest.mark.parametrize("job", [
     jobs.summary_reconciliation,
     jobs.attribution_reconciliation,
+    jobs.approx_cost_quantiles,
     jobs.device_lifetime_cost,
 ])
 def test_charges_meet_devices_without_a_broadcast(spark, tables, job):

@@ -209,6 +209,11 @@ def test_charges_meet_devices_without_a_broadcast(spark, tables, job):
     assert len(joins) == 5 and not [j for j in joins if "Broadcast" in j]
 
 
+def test_each_invoice_line_is_split_once(spark, tables):
+    plan = jobs.parse_wl_invoices(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_only_rows_per_device_are_shuffled_for_a_snapshot(spark, tables):
     plan = jobs.Run(spark, tables, AS_OF).build_snapshot()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(product_imei#" in plan and "Exchange hashpartitioning(month#" not in plan

@@ -214,6 +214,12 @@ def test_each_invoice_line_is_split_once(spark, tables):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_invoice_lines_stay_in_place_to_meet_their_files(spark, tables):
+    plan = jobs.parse_wl_invoices(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [file_path#" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
+
+
 def test_only_rows_per_device_are_shuffled_for_a_snapshot(spark, tables):
     plan = jobs.Run(spark, tables, AS_OF).build_snapshot()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(product_imei#" in plan and "Exchange hashpartitioning(month#" not in plan

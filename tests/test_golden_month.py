@@ -209,6 +209,15 @@ def test_charges_meet_devices_without_a_broadcast(spark, tables, job):
     assert len(joins) == 5 and not [j for j in joins if "Broadcast" in j]
 
 
+def test_billed_numbers_meet_the_sim_list_without_a_broadcast(spark, tables):
+    """Adaptive execution broadcasts what it measures small, so the plan is read after the run."""
+    quantiles = jobs.approx_cost_quantiles(spark, tables, AS_OF)
+    assert quantiles.collect()
+    plan = quantiles._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    joins = [line for line in plan.splitlines() if "Join [ctn#" in line]
+    assert len(joins) == 2 and not [j for j in joins if "Broadcast" in j]
+
+
 def test_each_invoice_line_is_split_once(spark, tables):
     plan = jobs.parse_wl_invoices(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
